@@ -101,8 +101,11 @@ def as_json_text(raw) -> Column:
 def canonical_json(text) -> Column:
     """Canonical text of a JSON value, for comparing parsed JSON.
 
-    The VARIANT encoding sorts object keys and normalises numbers; a value it
-    cannot encode (an object that repeats a key) falls back to its raw text.
+    The value is first re-rendered by the JSON parser, which drops white
+    space and spells every number one way (``-0.0009`` and ``-9.0E-4``
+    agree), then encoded as VARIANT, which sorts object keys. An object that
+    repeats a key cannot be encoded and keeps the re-rendered text.
     """
     c = _col(text)
-    return F.coalesce(F.to_json(F.try_parse_json(c)), c)
+    rendered = F.from_json(F.concat(F.lit('{"v":'), c, F.lit("}")), STRING_MAP).getItem("v")
+    return F.coalesce(F.to_json(F.try_parse_json(rendered)), rendered, c)

@@ -132,3 +132,69 @@ def comention_rank(spark: SparkSession, base: str) -> DataFrame:
     """PageRank of tickers in the news co-mention graph."""
     return G.pagerank(G.comention_edges(_news_items(spark, base)))
 
+
+
+# Reference SQL (DuckDB, over the same tables registered as views) that states
+# what some of these jobs return; tests compare each job with its statement.
+
+WATCHLIST_DUPLICATES_SQL = """
+SELECT upper(trim(symbol)) AS symbol_norm, count(*) AS n_entries,
+       list_sort(list_distinct(list(symbol))) AS spellings, list_sort(list(position)) AS positions
+FROM watchlist GROUP BY 1 HAVING count(*) >= 2
+"""
+
+DEDUPE_LAST_WINS_SQL = """
+WITH ok AS (
+  SELECT DISTINCT response_id, run_id, dataset, symbol, requested_at FROM api_responses
+  WHERE status = 200 AND dataset <> 'stock_info' AND json_valid(body))
+SELECT run_id, dataset, symbol,
+       arg_max(response_id, (epoch_us(requested_at), response_id)) AS response_id,
+       count(DISTINCT response_id) AS n_answers
+FROM ok GROUP BY ALL
+"""
+
+CHUNK_PLAN_SQL = """
+WITH ok AS (
+  SELECT DISTINCT response_id, run_id, dataset, symbol, requested_at, strlen(body) AS bytes FROM api_responses
+  WHERE status = 200 AND dataset <> 'stock_info' AND json_valid(body)),
+kept AS (
+  SELECT run_id, dataset, symbol, arg_max(bytes, (epoch_us(requested_at), response_id)) AS bytes
+  FROM ok GROUP BY ALL),
+sized AS (
+  SELECT run_id, dataset, count(*) AS n_records, sum(bytes)::BIGINT AS total_bytes FROM kept GROUP BY ALL)
+SELECT run_id, dataset, n_records, total_bytes,
+       greatest(1, ceil(total_bytes / 1000000))::BIGINT AS n_chunks,
+       ceil(n_records / greatest(1, ceil(total_bytes / 1000000)))::BIGINT AS records_per_chunk
+FROM sized
+"""
+
+FETCH_ERROR_RATES_SQL = """
+WITH c AS (
+  SELECT DISTINCT response_id, dataset, status, CAST(timezone('UTC', requested_at) AS DATE) AS day,
+         (status = 200 AND (body IS NULL OR NOT json_valid(body))) AS bad
+  FROM api_responses)
+SELECT dataset, status, day, count(*) AS calls, count(*) FILTER (WHERE bad) AS bad_bodies FROM c GROUP BY ALL
+"""
+
+DAILY_QUOTE_BARS_SQL = """
+WITH q AS (
+  SELECT DISTINCT response_id, symbol, received_at,
+    CASE WHEN json_type(body, '$.c') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.c') AS DOUBLE) END AS c,
+    CASE WHEN json_type(body, '$.t') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(json_extract(body, '$.t') AS DOUBLE) END AS t
+  FROM api_responses
+  WHERE dataset = 'price' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+d AS (
+  SELECT symbol, t, arg_max(c, (epoch_us(received_at), response_id)) AS c
+  FROM q WHERE t > 0 AND c IS NOT NULL GROUP BY ALL)
+SELECT symbol, DATE '1970-01-01' + CAST(floor(t / 86400) AS INTEGER) AS day,
+       arg_min(c, t) AS open, max(c) AS high, min(c) AS low, arg_max(c, t) AS close, count(*) AS n_quotes
+FROM d GROUP BY ALL
+"""
+
+QUOTE_DAILY_RETURNS_SQL = """
+WITH bars AS (""" + DAILY_QUOTE_BARS_SQL + """)
+SELECT symbol, day, close,
+       lag(day) OVER w AS prev_day, lag(close) OVER w AS prev_close,
+       CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS ret
+FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY day)
+"""

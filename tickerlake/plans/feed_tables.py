@@ -240,3 +240,11 @@ def quote_local_day(spark: SparkSession, base: str) -> DataFrame:
     return Q.quote_local_day(
         quotes.join(seconds, "symbol"), company_profiles(spark, base), T.exchanges(spark, base)
     )
+
+
+# Reference SQL (DuckDB) for the calendar dimension; tests compare it with dim_date.
+DIM_DATE_SQL = """
+SELECT CAST(d AS DATE) AS date, year(d)::BIGINT AS year, month(d)::BIGINT AS month, day(d)::BIGINT AS day,
+       (dayofweek(d) + 1)::BIGINT AS day_of_week, weekofyear(d)::BIGINT AS week_of_year, quarter(d)::BIGINT AS quarter
+FROM generate_series(DATE '2020-01-01', DATE '2025-12-31', INTERVAL 1 DAY) AS t(d)
+"""
