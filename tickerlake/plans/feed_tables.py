@@ -183,6 +183,29 @@ def record_rejects(spark: SparkSession, base: str) -> DataFrame:
     return TB.record_rejects(watched.unionByName(listing))
 
 
+def market_tables(spark: SparkSession, base: str, current: DataFrame) -> dict[str, DataFrame]:
+    """The eight published tables derived from one current-record table."""
+    catalog = T.metric_catalog(spark, base)
+    watched = M.restrict_to_watchlist(current.filter(F.col("dataset").isin(*PER_SYMBOL_DATASETS)), T.watchlist(spark, base))
+
+    def of(ds: str) -> DataFrame:
+        return watched.filter(F.col("dataset") == ds)
+
+    long = S.series_long(of("basic_financial"))
+    q_metrics = [m.name for m in declared_metrics(catalog, S.QUARTERLY)]
+    a_metrics = [m.name for m in declared_metrics(catalog, S.ANNUAL)]
+    return {
+        "quarterly_financials": S.align_periods(long.filter(F.col("freq") == S.QUARTERLY), q_metrics, "quarter"),
+        "yearly_financials": S.align_periods(long.filter(F.col("freq") == S.ANNUAL), a_metrics, "year"),
+        "basic_metrics": TB.basic_metrics(of("basic_financial"), declared_metrics(catalog, "snapshot")),
+        "company_profiles": TB.company_profiles(of("company_info")),
+        "news_articles": TB.news_articles(of("news")),
+        "price_quotes": TB.price_quotes(of("price")),
+        "stock_listing": TB.stock_listing(current.filter(F.col("dataset") == "stock_info")),
+        "dim_date": TB.dim_date(spark),
+    }
+
+
 # Star schema and analytics -------------------------------------------------
 
 def star_news_calendar(spark: SparkSession, base: str) -> DataFrame:
@@ -195,18 +218,26 @@ def star_metrics_company(spark: SparkSession, base: str) -> DataFrame:
     return AN.star_metrics_company(basic_metrics(spark, base), company_profiles(spark, base))
 
 
+def fk_checks(tables: dict[str, DataFrame]):
+    """The five declared foreign keys of the published tables as audit checks."""
+    cal = tables["dim_date"]
+    return [
+        (tables["quarterly_financials"], "period", cal, "date", "quarterly_financials.period"),
+        (tables["yearly_financials"], "period", cal, "date", "yearly_financials.period"),
+        (tables["news_articles"], "datetime", cal, "date", "news_articles.datetime"),
+        (tables["price_quotes"], "t", cal, "date", "price_quotes.t"),
+        (tables["basic_metrics"], "symbol", tables["company_profiles"], "symbol", "basic_metrics.symbol"),
+    ]
+
+
 def fk_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Orphan foreign-key values of the published facts."""
-    cal = TB.dim_date(spark)
-    return A.fk_audit(
-        [
-            (quarterly_financials(spark, base), "period", cal, "date", "quarterly_financials.period"),
-            (yearly_financials(spark, base), "period", cal, "date", "yearly_financials.period"),
-            (news_articles(spark, base), "datetime", cal, "date", "news_articles.datetime"),
-            (price_quotes(spark, base), "t", cal, "date", "price_quotes.t"),
-            (basic_metrics(spark, base), "symbol", company_profiles(spark, base), "symbol", "basic_metrics.symbol"),
-        ]
-    )
+    """Orphan foreign-key values of the published facts.
+
+    The current records are parsed once and checkpointed (reliably, into
+    the shared checkpoint folder), and all six tables are derived from them.
+    """
+    tables = market_tables(spark, base, current(spark, base).checkpoint())
+    return A.fk_audit(fk_checks(tables))
 
 
 def metric_coverage(spark: SparkSession, base: str) -> DataFrame:

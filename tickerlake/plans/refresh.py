@@ -16,10 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake import PER_SYMBOL_DATASETS
-from tickerlake.catalog import declared_metrics
 from tickerlake.operators import audits as A
 from tickerlake.operators import messages as M
-from tickerlake.operators import series as S
 from tickerlake.operators import tables as TB
 from tickerlake.plans import feed_tables as FT
 from tickerlake.sources import tables as T
@@ -62,40 +60,6 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def market_tables(spark: SparkSession, base: str, current: DataFrame) -> dict[str, DataFrame]:
-    """The eight published tables derived from one current-record table."""
-    catalog = T.metric_catalog(spark, base)
-    watched = M.restrict_to_watchlist(current.filter(F.col("dataset").isin(*PER_SYMBOL_DATASETS)), T.watchlist(spark, base))
-
-    def of(ds: str) -> DataFrame:
-        return watched.filter(F.col("dataset") == ds)
-
-    long = S.series_long(of("basic_financial"))
-    q_metrics = [m.name for m in declared_metrics(catalog, S.QUARTERLY)]
-    a_metrics = [m.name for m in declared_metrics(catalog, S.ANNUAL)]
-    return {
-        "quarterly_financials": S.align_periods(long.filter(F.col("freq") == S.QUARTERLY), q_metrics, "quarter"),
-        "yearly_financials": S.align_periods(long.filter(F.col("freq") == S.ANNUAL), a_metrics, "year"),
-        "basic_metrics": TB.basic_metrics(of("basic_financial"), declared_metrics(catalog, "snapshot")),
-        "company_profiles": TB.company_profiles(of("company_info")),
-        "news_articles": TB.news_articles(of("news")),
-        "price_quotes": TB.price_quotes(of("price")),
-        "stock_listing": TB.stock_listing(current.filter(F.col("dataset") == "stock_info")),
-        "dim_date": TB.dim_date(spark),
-    }
-
-
-def _fk_checks(tables: dict[str, DataFrame]):
-    cal = tables["dim_date"]
-    return [
-        (tables["quarterly_financials"], "period", cal, "date", "quarterly_financials.period"),
-        (tables["yearly_financials"], "period", cal, "date", "yearly_financials.period"),
-        (tables["news_articles"], "datetime", cal, "date", "news_articles.datetime"),
-        (tables["price_quotes"], "t", cal, "date", "price_quotes.t"),
-        (tables["basic_metrics"], "symbol", tables["company_profiles"], "symbol", "basic_metrics.symbol"),
-    ]
-
-
 def refresh_market_tables(spark: SparkSession, base: str) -> DataFrame:
     """Rebuild and publish the eight market tables; returns each table's row count.
 
@@ -108,7 +72,7 @@ def refresh_market_tables(spark: SparkSession, base: str) -> DataFrame:
     out = f"{root}/versions/{version}"
     current = FT.current(spark, base).persist()
     try:
-        tables = market_tables(spark, base, current)
+        tables = FT.market_tables(spark, base, current)
         counts = []
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{out}/tables/{name}")
@@ -123,7 +87,7 @@ def refresh_market_tables(spark: SparkSession, base: str) -> DataFrame:
         ).unionByName(current.filter(F.col("dataset") == "stock_info"))
         TB.record_rejects(rejects_in).write.mode("overwrite").parquet(f"{out}/record_rejects")
         written_tables = {n: spark.read.parquet(f"{out}/tables/{n}") for n in tables}
-        A.fk_audit(_fk_checks(written_tables)).write.mode("overwrite").parquet(f"{out}/fk_audit")
+        A.fk_audit(FT.fk_checks(written_tables)).write.mode("overwrite").parquet(f"{out}/fk_audit")
         spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/pointers")
     finally:
         current.unpersist()
@@ -149,7 +113,7 @@ def star_schema_publish(spark: SparkSession, base: str, database: str = "default
     current = FT.current(spark, base).persist()
     rows = []
     try:
-        tables = market_tables(spark, base, current)
+        tables = FT.market_tables(spark, base, current)
         for star_name, (source, key) in STAR_TABLES.items():
             qualified = f"`{database}`.`{star_name}`"
             tables[source].write.mode("overwrite").option("path", f"{root}/{star_name}").saveAsTable(qualified)

@@ -21,11 +21,15 @@ from tickerlake.streaming.landing import RAW_SCHEMA, LandingZone
 
 
 def raw_stream(spark: SparkSession, zone: LandingZone, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed records as a file stream over the raw zone."""
-    reader = spark.readStream.schema(RAW_SCHEMA)
+    """The landed records as a file stream over the raw zone's ``dataset=`` folders.
+
+    Only files inside a dataset partition are read, so a stray file at the
+    zone's top level can never enter the stream without its partition value.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA).option("basePath", zone.raw)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(zone.raw)
+    return reader.parquet(f"{zone.raw}/dataset=*")
 
 
 def latest_quote_board(landed: DataFrame) -> DataFrame:
@@ -73,7 +77,7 @@ def run_board(view: DataFrame, zone: LandingZone, name: str, available_now: bool
     writer = (
         view.writeStream.outputMode("complete")
         .foreachBatch(_replace_table(zone.table(name)))
-        .option("checkpointLocation", zone.checkpoint(name))
+        .option("checkpointLocation", zone.checkpoint(f"{name}-from-dataset-folders"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -69,9 +69,13 @@ def _not_yet_written(batch: DataFrame, spark: SparkSession, path: str, schema: s
 
 
 def ensure_zone(spark: SparkSession, zone: LandingZone) -> None:
-    """Create empty raw and rejects folders so readers and the first batch find a table."""
-    for path, schema in ((zone.raw, RAW_SCHEMA), (zone.rejects, REJECT_SCHEMA)):
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    """Create the raw and rejects folders so readers and the first batch find a table.
+
+    The raw zone is created by an empty partitioned write, which leaves no
+    data file outside a ``dataset=`` folder for the raw-zone streams to trip on.
+    """
+    spark.createDataFrame([], RAW_SCHEMA).write.mode("append").partitionBy("dataset").parquet(zone.raw)
+    spark.createDataFrame([], REJECT_SCHEMA).write.mode("append").parquet(zone.rejects)
 
 
 def land_batch(batch: DataFrame, epoch_id: int, zone: LandingZone) -> None:
