@@ -63,7 +63,7 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     buckets = spool(drawn.groupBy("source", "bucket").agg(F.sum("size").alias("size")), "buckets")
     targets = source_targets(buckets.groupBy("source").agg(F.sum("size").alias("source_size")))
     epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
-    budgets = targets.withColumn("epochs", epochs.cast("int")).withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
+    budgets = targets.withColumn("epochs", epochs.cast("int")).withColumn("rest", F.greatest(F.lit(0.0), F.col("target") - F.col("epochs") * F.col("source_size")))
     before = F.sum("size").over(Window.partitionBy("source").orderBy("bucket")) - F.col("size")
     ends = buckets.withColumn("before", before).join(budgets.withColumnRenamed("source", "s"), F.expr("source <=> s"))
     ends = ends.where("before <= rest").groupBy("s", "source_size", "target", "epochs", "rest").agg(F.max(F.struct("bucket", "before")).alias("end"))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -77,12 +78,12 @@ def _power_tables(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def split_words(texts: pa.Array, fold_case: bool = False) -> WordArrays:
-    """Words of ``texts``; ``fold_case`` turns A-Z into a-z first."""
+def split_words(texts: pa.Array, fold_case: bool = False, also_between: bytes = b"") -> WordArrays:
+    """Words of ``texts``; ``fold_case`` turns A-Z into a-z first, and the ASCII characters ``also_between`` end words too."""
     data, offsets = text_buffer(texts)
     if fold_case:
         data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    in_word = (data != 32) & ((data < 9) | (data > 13))
+    in_word = ~np.isin(np.arange(256), list(WHITE_SPACE + also_between))[data]
     before = np.zeros(len(data), bool)
     after = np.zeros(len(data), bool)
     before[1:] = in_word[:-1]
