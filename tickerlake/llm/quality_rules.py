@@ -38,22 +38,34 @@ def _once(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Words that lie in a window of three words found at least twice."""
+    """Words that lie in a window of three words found at least twice.
+
+    Each window becomes a number: its hash with the low bits replaced by its place. Sorted, equal
+    windows are neighbours, and the words of neighbours with equal hashes are compared.
+    """
 
     def covered(places: Column) -> Column:
-        width = lambda place, i: F.least(F.lit(WINDOW), F.coalesce(F.get(places, i + 1), place + WINDOW) - place)
+        width = lambda place, i: F.least(F.lit(WINDOW), F.coalesce(F.get(places, i + 1) - place, F.lit(WINDOW)))
         return F.aggregate(F.transform(places, width), F.lit(0).cast("bigint"), lambda total, n: total + n)
 
-    def repeated(windows: Column) -> Column:
-        same = lambda x, i: (x["hash"] == F.get(windows, i - 1)["hash"]) | (x["hash"] == F.get(windows, i + 1)["hash"])
-        return F.transform(F.filter(windows, same), lambda x: x["place"])
+    def places(words: Column, windows: Column, low: Column) -> Column:
+        def same(one: Column, two: Column) -> Column:
+            a, b = (x.bitwiseAND(low).cast("int") for x in (one, two))
+            equal = one.bitwiseXOR(two).between(0, low)
+            for k in range(WINDOW):
+                equal &= F.get(words, a + k) == F.get(words, b + k)
+            return equal
+
+        found = F.filter(windows, lambda x, i: same(x, F.get(windows, i - 1)) | same(x, F.get(windows, i + 1)))
+        return F.sort_array(F.transform(found, lambda x: x.bitwiseAND(low)))
 
-    def windows(words: Column) -> Column:
-        at = lambda i: F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))).alias("hash"), i.cast("int").alias("place"))
-        return F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW), at)
+    def packed(words: Column, low: Column) -> Column:
+        window = lambda word, i: F.xxhash64(word, *(F.get(words, i + k) for k in range(1, WINDOW)))
+        return F.sort_array(F.transform(words, lambda word, i: window(word, i).bitwiseAND(F.bitwise_not(low)).bitwiseOR(i)))
 
-    found = _once(F.array_sort(_once(words, windows)), lambda x: F.array_sort(repeated(x)))
-    return F.when(F.size(words) >= WINDOW, _once(found, covered)).otherwise(0)
+    low_bits = lambda words: F.call_function("shiftleft", F.lit(1).cast("bigint"), F.length(F.bin(F.size(words)))) - 1
+    found = lambda words: _once(low_bits(words), lambda low: _once(packed(words, low), lambda windows: places(words, windows, low)))
+    return _once(_once(words, found), covered)
 
 
 def rule_ledger(documents: DataFrame) -> DataFrame:
@@ -72,7 +84,7 @@ def rule_ledger(documents: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         (F.length("text") - F.length(F.regexp_replace("text", r"[#*$%&|<>]+", ""))).cast("bigint").alias("n_symbols"),
         _once(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))).alias("lines"),
-        _repeated_words(F.col("words")).cast("bigint").alias("n_repeat_words"),
+        _repeated_words(F.col("words")).alias("n_repeat_words"),
         F.regexp_count("text", F.lit("[A-Z]{3,}")).cast("bigint").alias("n_capital_words"))
     counted = measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", (F.col("lines.n") - F.col("lines.distinct")).cast("bigint").alias("n_dup_lines"),
