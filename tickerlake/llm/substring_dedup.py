@@ -25,8 +25,8 @@ from tickerlake.llm.word_arrays import split_words, text_slices, window_hashes,
 
 WINDOW = 20
 RUN = 4
-PIECE_BYTES = 4 << 20
-BATCH_BYTES = 16 << 20
+PIECE_BYTES = 2 << 20
+BATCH_BYTES = 3 << 20
 FREQUENT_SHARE = 1 / 20_000
 NULL_ID = np.iinfo(np.int64).max
 _SECOND_BASE = 0xD6E8FEB86659FD93
