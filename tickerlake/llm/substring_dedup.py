@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.llm.storage import spool
 from tickerlake.llm.word_arrays import split_words, text_slices, window_hashes, window_minima
 
 WINDOW = 20
@@ -49,8 +50,8 @@ def _frequent_runs(texts: DataFrame) -> np.ndarray:
                     [pa.array(np.r_[runs[edges[often]].view(np.int64), 0]), pa.array(np.r_[counts[often], 0]),
                      pa.array(np.r_[np.zeros(often.sum(), np.int64), len(runs)])], ["run", "n", "total"])
 
-    counted = texts.mapInArrow(count, "run bigint, n bigint, total bigint").groupBy("run").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"))
+    counted = spool(texts.mapInArrow(count, "run bigint, n bigint, total bigint").groupBy("run").agg(
+        F.sum("n").alias("n"), F.sum("total").alias("total")), "runs")
     total = counted.agg(F.sum("total")).first()[0] or 0
     rows = counted.where(F.col("n") > FREQUENT_SHARE * total).select("run").toPandas()
     return np.sort(rows["run"].to_numpy(np.int64).view(np.uint64))
