@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 STRING_MAP = "map<string,string>"
 STRING_ARRAY = "array<string>"
+BLANKS = " \t\n\r"
+"""White space that JSON allows between tokens."""
 STRICT = {"allowNonNumericNumbers": "false"}
 """``from_json`` options: a string such as "NaN" is not a number."""
 
@@ -42,36 +44,41 @@ def as_array(text) -> Column:
 
 def first_char(text) -> Column:
     """First non-blank character of a text, or '' for an empty text."""
-    return F.substring(F.ltrim(_col(text)), 1, 1)
+    return F.substring(F.ltrim(_col(text), F.lit(BLANKS)), 1, 1)
 
 
-def is_json_object(text) -> Column:
-    """True when text is a JSON object (possibly with repeated keys).
+def is_json(text) -> Column:
+    """True when the whole text is one JSON value, possibly an object with repeated keys.
 
-    ``json_object_keys`` validates the whole text while skipping nested
-    values, so nothing below the top level is materialised.
+    The value is parsed as the only member of an object, so text after it and
+    single-quoted strings make it invalid.
     """
-    return F.coalesce(F.json_object_keys(_col(text)).isNotNull(), F.lit(False))
+    member = F.from_json(F.concat(F.lit('{"v":'), _col(text), F.lit("}")), STRING_MAP, {"allowSingleQuotes": "false"})
+    return F.coalesce(F.size(member) == 1, F.lit(False))
+
+
+def is_json_object(text) -> Column:
+    """True when text is a JSON object (possibly with repeated keys)."""
+    return (first_char(text) == "{") & is_json(text)
 
 
 def is_json_array(text) -> Column:
-    """True when text is a JSON array (validated, elements skipped)."""
-    return F.coalesce(F.json_array_length(_col(text)).isNotNull(), F.lit(False))
+    """True when text is a JSON array."""
+    return (first_char(text) == "[") & is_json(text)
 
 
 def json_kind(text) -> Column:
     """JSON type name of a text: object, array, string, number, boolean or null.
 
-    NULL when the text is NULL or not valid JSON. Objects and arrays are
-    validated by ``json_object_keys`` and ``json_array_length`` (tolerant of
-    repeated keys); scalars with ``try_parse_json``.
+    NULL when the text is NULL or not valid JSON. Objects and arrays may
+    repeat keys; scalars are validated with ``try_parse_json``.
     """
     c = _col(text)
     fc = first_char(c)
     return (
         F.when(c.isNull(), F.lit(None))
-        .when(fc == "{", F.when(F.json_object_keys(c).isNotNull(), F.lit("object")))
-        .when(fc == "[", F.when(F.json_array_length(c).isNotNull(), F.lit("array")))
+        .when(fc == "{", F.when(is_json(c), F.lit("object")))
+        .when(fc == "[", F.when(is_json(c), F.lit("array")))
         .when(F.try_parse_json(c).isNull(), F.lit(None))
         .when(fc == '"', F.lit("string"))
         .when(fc.isin("t", "f"), F.lit("boolean"))

@@ -14,12 +14,13 @@ from pyspark.sql.window import Window
 
 from tickerlake.functions import json as J
 
+WHITE_SPACE = " \t\n\x0b\f\r"
 LISTING_ITEM = "array<struct<symbol:string>>"
 
 
 def normalise_symbol(c):
     """Ticker text with surrounding white space trimmed and letters upper-cased."""
-    return F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
+    return F.upper(F.btrim(F.col(c) if isinstance(c, str) else c, F.lit(WHITE_SPACE)))
 
 
 def listing_answers(api: DataFrame) -> DataFrame:
@@ -114,3 +115,13 @@ def pk_audit(table: DataFrame, key: str, label: str) -> DataFrame:
     counts = table.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("rows"))
     bad = counts.filter((F.col("rows") > 1) | F.col("_k").isNull())
     return bad.select(F.lit(label).alias("pk"), F.col("_k").cast("string").alias("value"), "rows")
+
+
+def key_summary(table: DataFrame, key: str, label: str) -> DataFrame:
+    """One row that sums up a primary key: rows, distinct values, NULLs and values held by several rows."""
+    counts = table.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("rows"))
+    known, total = F.col("_k").isNotNull(), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    return counts.agg(
+        total("rows").alias("row_count"), F.count_if(known).alias("distinct_keys"),
+        total(F.when(~known, F.col("rows"))).alias("null_rows"), F.count_if(known & (F.col("rows") > 1)).alias("duplicate_keys"),
+    ).select(F.lit(label).alias("pk"), "*")

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerlake.operators.audits import WHITE_SPACE
+
 CHECK_EVERY = 5
 
 
@@ -23,7 +25,7 @@ def related_tickers(items: DataFrame) -> DataFrame:
     tickers = items.select(
         F.struct("response_id", "pos").alias("item"),
         F.explode(F.split(F.coalesce("related", F.lit("")), ",")).alias("t"),
-    ).select("item", F.trim("t").alias("symbol"))
+    ).select("item", F.btrim("t", F.lit(WHITE_SPACE)).alias("symbol"))
     return tickers.filter(F.col("symbol") != "").distinct()
 
 
@@ -55,7 +57,7 @@ def _star_edges(items: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(items: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(items: DataFrame) -> DataFrame:
     """``symbol, component, size``: component is the smallest ticker reachable from a node.
 
     Min-label propagation: each round, a node takes the smallest label among
@@ -63,7 +65,7 @@ def connected_components(items: DataFrame, max_rounds: int = 200) -> DataFrame:
     """
     edges = _star_edges(items).checkpoint()
     labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.min("label").alias("offer"))
@@ -114,6 +116,8 @@ def pagerank(
             ranks = nxt
             if delta is None or delta < tol:
                 break
+            if i == max_iter:
+                raise RuntimeError(f"ranks still change by {delta} after {max_iter} rounds")
         else:
             ranks = nxt
     return degree.join(ranks, "symbol").select("symbol", "degree", "rank")

@@ -148,6 +148,7 @@ def financials_wide(cells: DataFrame, buckets: DataFrame, metrics: Sequence[str]
     wide = cells.groupBy("symbol", "quarter").agg(
         *[F.max(F.when(F.col("metric") == m, F.col("best.v"))).alias(f"{m}_v") for m in metrics]
     )
-    return buckets.join(wide, ["symbol", "quarter"], "left").select(
-        "symbol", F.col("quarter").alias("period"), *[f"{m}_v" for m in metrics]
+    same = F.expr("b.symbol <=> w.symbol and b.quarter <=> w.quarter")
+    return buckets.alias("b").join(wide.alias("w"), same, "left").select(
+        "b.symbol", F.col("b.quarter").alias("period"), *[f"{m}_v" for m in metrics]
     )

@@ -240,6 +240,12 @@ def fk_audit(spark: SparkSession, base: str) -> DataFrame:
     return A.fk_audit(fk_checks(tables))
 
 
+def pk_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Soundness of the two declared primary keys: one row for each, faulty or not."""
+    companies = A.key_summary(company_profiles(spark, base), "symbol", "dim_company_info.symbol")
+    return companies.unionByName(A.key_summary(dim_date(spark, base), "date", "dim_date.date"))
+
+
 def metric_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Per declared quarterly metric and period: symbols and symbols with a value."""
     metrics = metric_names(T.metric_catalog(spark, base), S.QUARTERLY)

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerlake.sources.tables import TOPIC_LOG
+from tickerlake.sources.tables import TOPIC_LOG, table_path
 from tickerlake.sources.topic import topic_file_stream
 from tickerlake.sources.workspace import job_folder
 from tickerlake.streaming import boards as B
 from tickerlake.streaming import landing as L
 
+FILES_PER_BATCH = 16
+
 BOARD_SCHEMAS = {
     "latest_quotes": "symbol string, c double, h double, l double, o double, pc double, "
     "quote_time timestamp, offset bigint, partition int",
@@ -28,7 +30,7 @@ def landing_zone(spark: SparkSession, base: str) -> L.LandingZone:
 
 
 def _topic(spark: SparkSession, base: str) -> DataFrame:
-    return topic_file_stream(spark, base, f"{TOPIC_LOG}.parquet", max_files_per_trigger=1)
+    return topic_file_stream(spark, table_path(base, TOPIC_LOG), max_files_per_trigger=FILES_PER_BATCH)
 
 
 def land_topic_stream(spark: SparkSession, base: str) -> DataFrame:

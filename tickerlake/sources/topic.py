@@ -15,13 +15,13 @@ from tickerlake.sources.tables import TOPIC_SCHEMA
 
 
 def topic_file_stream(
-    spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream topic records from Parquet files in ``folder`` matching ``file_glob``."""
-    reader = spark.readStream.schema(TOPIC_SCHEMA).option("pathGlobFilter", file_glob)
+    """Stream topic records from ``path``, a Parquet file or a folder of part files."""
+    reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
