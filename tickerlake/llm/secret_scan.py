@@ -29,6 +29,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 LABELLED = 1500
 CONFIDENCE = 0.05
 SPARED_SHARE = 0.05
+TEXTS_TOGETHER = 512
 
 #: Character classes: digits, a-f, g-z, A-Z, the rest.
 CLASSES = np.full(128, 4, np.int8)
@@ -156,6 +157,22 @@ def learn_format(documents: DataFrame) -> Automaton | None:
     return infer_automaton([r.credential for r in rows]) if rows else None
 
 
+def _scan(texts: list[str | None], automaton: Automaton | None) -> list[list[tuple[int, int, int, str]]]:
+    """Sorted spans (start, kind, end, credential) of each text."""
+    found = [sorted(pattern_spans(text or "")) for text in texts]
+    if automaton:
+        tokens = []
+        for i, text in enumerate(texts):
+            for match in CANDIDATE.finditer(text or ""):
+                if all(match.end() <= a or match.start() >= b for a, _, b, _ in found[i]):
+                    tokens.append((i, match.start(), match.end(), match[0]))
+        scores = automaton.score([x[3] for x in tokens])
+        for k in np.flatnonzero(scores >= automaton.least):
+            i, start, stop, token = tokens[k]
+            found[i].append((start, 3, stop, token))
+    return [sorted(x) for x in found]
+
+
 def find_secrets(documents: DataFrame) -> DataFrame:
     """Add ``spans`` to documents: array of (kind, start, stop) in code points, by start, then kind as in ``KINDS``.
 
@@ -164,49 +181,38 @@ def find_secrets(documents: DataFrame) -> DataFrame:
     """
     documents = documents.drop("spans")
     automaton = documents.sparkSession.sparkContext.broadcast(learn_format(documents))
-
-    def scan(texts: list[str | None]) -> list[list[dict]]:
-        found = [sorted(pattern_spans(text or "")) for text in texts]
-        if automaton.value:
-            tokens = []
-            for i, text in enumerate(texts):
-                for match in CANDIDATE.finditer(text or ""):
-                    if all(match.end() <= a or match.start() >= b for a, _, b, _ in found[i]):
-                        tokens.append((i, match.start(), match.end(), match[0]))
-            scores = automaton.value.score([x[3] for x in tokens])
-            for k in np.flatnonzero(scores >= automaton.value.least):
-                i, start, stop, token = tokens[k]
-                found[i].append((start, 3, stop, token))
-        return [[{"kind": KINDS[kind], "start": start, "stop": stop} for start, kind, stop, _ in sorted(x)] for x in found]
-
     kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("stop", pa.int32())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a in range(0, len(batch), 512):
-                part = batch.slice(a, 512)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(scan(part["text"].to_pylist()), kind)], [*part.schema.names, "spans"])
+            for a in range(0, len(batch), TEXTS_TOGETHER):
+                part = batch.slice(a, TEXTS_TOGETHER)
+                spans = [[{"kind": KINDS[kind], "start": start, "stop": stop} for start, kind, stop, _ in x]
+                         for x in _scan(part["text"].to_pylist(), automaton.value)]
+                yield part.append_column("spans", pa.array(spans, kind))
 
     schema = documents.withColumn("spans", F.lit(None).cast("array<struct<kind:string,start:int,stop:int>>")).schema
     return documents.mapInArrow(find, schema)
 
 
-def redact(found: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """Put ``mark`` in place of the spans in column text, overlapping spans as one; drops ``spans``."""
+def redact_secrets(documents: DataFrame, mark: str = "[secret]") -> DataFrame:
+    """Put ``mark`` in place of each secret in column text, overlapping ones as one. All other columns stay."""
+    automaton = documents.sparkSession.sparkContext.broadcast(learn_format(documents))
+
+    def redact(text: str | None, spans: list[tuple[int, int, int, str]]) -> str | None:
+        parts, end = [], 0
+        for start, _, stop, _ in spans:
+            if start >= end:
+                parts += [text[end:start], mark]
+            end = max(end, stop)
+        return "".join(parts) + text[end:] if spans else text
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
-                if spans:
-                    parts, end = [], 0
-                    for span in spans:
-                        if span["start"] >= end:
-                            parts += [text[end : span["start"]], mark]
-                        end = max(end, span["stop"])
-                    text = "".join(parts) + text[end:]
-                texts.append(text)
-            at = batch.schema.get_field_index("text")
-            yield batch.set_column(at, "text", pa.array(texts, pa.string())).drop_columns(["spans"])
-
-    return found.mapInArrow(replace, found.drop("spans").schema)
+            for a in range(0, len(batch), TEXTS_TOGETHER):
+                part = batch.slice(a, TEXTS_TOGETHER)
+                texts = part["text"].to_pylist()
+                texts = [redact(*x) for x in zip(texts, _scan(texts, automaton.value), strict=True)]
+                yield part.set_column(part.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+
+    return documents.mapInArrow(replace, documents.schema)
