@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerlake.llm.near_dedup import near_duplicates
 from tickerlake.llm.quality_model import learn_quality, score_quality
 from tickerlake.llm.queries import PIECE_MODEL
-from tickerlake.llm.secret_scan import find_secrets, redact
+from tickerlake.llm.secret_scan import redact_secrets
 from tickerlake.llm.sentence_pieces import encode_texts
 from tickerlake.llm.source_mixing import mix_sources
 from tickerlake.llm.storage import spool
@@ -34,9 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
-def redact_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
+def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """All documents, with a mark in place of each secret."""
-    return redact(find_secrets(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
+    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -54,7 +54,7 @@ def encode_pieces(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 STAGES = [
     ("quality classifier", keep_good_quality),
     ("near-duplicate removal", drop_near_duplicates),
-    ("secret redaction", redact_secrets),
+    ("secret redaction", hide_secrets),
     ("source mixing", mix_to_weights),
     ("piece encoding", encode_pieces),
 ]
