@@ -29,7 +29,7 @@ def test_components_of_a_long_chain(spark):
 def test_history_keeps_values_of_a_null_symbol(spark):
     row = (None, "eps", date(2024, 2, 1), 1.5, datetime(2024, 3, 1), 7)
     seen = spark.createDataFrame([row], "symbol string, metric string, period date, v double, received_at timestamp, response_id long")
-    wide = history.financials_wide(history.merge_financial_cells(seen), history.financial_buckets(seen), ["eps"])
+    wide = history.financials_wide(history.merge_financial_cells(seen), ["eps"])
     assert [tuple(r) for r in wide.collect()] == [(None, date(2024, 1, 1), 1.5)]
 
 

@@ -42,6 +42,15 @@ def as_array(text) -> Column:
     return F.from_json(_col(text), STRING_ARRAY)
 
 
+def elements(text, fields: str) -> Column:
+    """Elements of a JSON array, each parsed as the struct ``fields``; NULL when text is not an array.
+
+    An element that is not an object has no fields and leaves the others as they are.
+    """
+    one_by_one = F.transform(as_array(text), lambda element: parse(element, fields))
+    return F.when(first_char(text) == "[", F.coalesce(parse(text, f"array<{fields}>"), one_by_one))
+
+
 def first_char(text) -> Column:
     """First non-blank character of a text, or '' for an empty text."""
     return F.substring(F.ltrim(_col(text), F.lit(BLANKS)), 1, 1)

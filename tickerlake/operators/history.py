@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tickerlake.functions import json as J
 from tickerlake.functions.dates import parse_iso_date
-from tickerlake.operators.series import OBSERVATION
+from tickerlake.operators.series import SERIES_TEXTS, observations
 from tickerlake.operators.tables import PROFILE_FIELDS
 
 COMPANY_TEXT = ("country", "currency", "estimateCurrency", "exchange", "industry", "logo", "name", "phone", "ticker", "weburl")
@@ -103,16 +103,16 @@ def financial_observations(api: DataFrame, metrics: Sequence[str]) -> DataFrame:
     periods are dropped and non-numbers are NULL. Copies of an answer yield
     identical rows, which the max-based merge ignores.
     """
-    series = J.parse(F.col("body"), f"struct<series:struct<quarterly:map<string,{OBSERVATION}>>>")
+    series = J.parse(F.col("body"), SERIES_TEXTS)
     answers = api.filter((F.col("dataset") == "basic_financial") & (F.col("status") == 200)).filter(
         J.is_json_object("body")
     )
     per_metric = answers.select(
         "symbol", "received_at", "response_id",
-        F.explode(series.getField("series").getField("quarterly")).alias("metric", "obs"),
+        F.explode(series.getField("series").getField("quarterly")).alias("metric", "text"),
     ).filter(F.col("metric").isin(*metrics))
     return per_metric.select(
-        "symbol", "metric", "received_at", "response_id", F.inline("obs")
+        "symbol", "metric", "received_at", "response_id", F.inline(observations(F.col("text")))
     ).select(
         "symbol", "metric", parse_iso_date("period").alias("period"), "v", "received_at", "response_id"
     ).filter(F.col("period").isNotNull())
@@ -122,33 +122,22 @@ def merge_financial_cells(observations: DataFrame, stored_cells: DataFrame | Non
     """Best observation per (symbol, quarter, metric), merged into stored cells.
 
     A cell keeps the non-null observation with the latest period, ties the
-    latest received_at, then the larger response_id, then the larger value.
+    latest received_at, then the larger response_id, then the larger value. It
+    is NULL when the quarter has only null observations of the metric.
     """
-    cells = observations.filter(F.col("v").isNotNull()).select(
+    cells = observations.select(
         "symbol",
         F.trunc("period", "quarter").alias("quarter"),
         "metric",
-        F.struct("period", "received_at", "response_id", "v").alias("best"),
+        F.when(F.col("v").isNotNull(), F.struct("period", "received_at", "response_id", "v")).alias("best"),
     )
     if stored_cells is not None:
         cells = cells.unionByName(stored_cells.select("symbol", "quarter", "metric", "best"))
     return cells.groupBy("symbol", "quarter", "metric").agg(F.max("best").alias("best"))
 
 
-def financial_buckets(observations: DataFrame, stored_buckets: DataFrame | None = None) -> DataFrame:
-    """Every (symbol, quarter) holding any observation, null or not."""
-    buckets = observations.select("symbol", F.trunc("period", "quarter").alias("quarter"))
-    if stored_buckets is not None:
-        buckets = buckets.unionByName(stored_buckets.select("symbol", "quarter"))
-    return buckets.distinct()
-
-
-def financials_wide(cells: DataFrame, buckets: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Pivot merged cells to one row per bucket with one ``<m>_v`` column per metric."""
-    wide = cells.groupBy("symbol", "quarter").agg(
+def financials_wide(cells: DataFrame, metrics: Sequence[str]) -> DataFrame:
+    """One row per symbol and quarter of the merged cells, with one ``<m>_v`` column per metric."""
+    return cells.groupBy("symbol", F.col("quarter").alias("period")).agg(
         *[F.max(F.when(F.col("metric") == m, F.col("best.v"))).alias(f"{m}_v") for m in metrics]
     )
-    same = F.expr("b.symbol <=> w.symbol and b.quarter <=> w.quarter")
-    return buckets.alias("b").join(wide.alias("w"), same, "left").select(
-        "b.symbol", F.col("b.quarter").alias("period"), *[f"{m}_v" for m in metrics]
-    )

@@ -25,10 +25,9 @@ def news_items(api: DataFrame) -> DataFrame:
     Columns: ``response_id, symbol, received_at, pos`` and the article fields
     (``id`` bigint, ``datetime`` epoch seconds as double, text fields).
     """
-    parsed = J.parse(F.col("body"), f"array<{ARTICLE_FIELDS}>")
     answers = api.filter((F.col("dataset") == "news") & (F.col("status") == 200))
     items = answers.select(
-        "response_id", "symbol", "received_at", F.posexplode(parsed).alias("pos", "a")
+        "response_id", "symbol", "received_at", F.posexplode(J.elements("body", ARTICLE_FIELDS)).alias("pos", "a")
     )
     return items.select(
         "response_id", "symbol", "received_at", "pos",

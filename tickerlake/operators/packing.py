@@ -2,7 +2,9 @@
 
 A message is ``{"<key>":<record>,...,"category":"<dataset>_<n>"}`` and never
 exceeds ``max_bytes``. Packing is lossless: every kept record lands in exactly
-one message, and a record too large to fit even alone goes to rejects.
+one message, and a record too large to fit even alone goes to rejects. Large
+records take the first chunk numbers, the largest first, so the longest entry
+gets the shortest label.
 
 How it scales: records are keyed and collapsed (last answer wins), then
 split into *large* entries (over half the budget, one message each) and
@@ -41,23 +43,18 @@ def answer_records(api: DataFrame) -> DataFrame:
     keyed by the requested symbol.
     """
     ok = api.filter(F.col("status") == 200).filter(J.json_kind("body").isNotNull())
-    listing = ok.filter(F.col("dataset") == "stock_info").filter(J.is_json_array("body"))
-    elements = listing.select(
-        "run_id", "dataset", "requested_at", "response_id",
-        F.posexplode(J.as_array("body")).alias("pos", "raw"),
-    ).select(
-        "run_id", "dataset", "requested_at", "response_id", "pos",
-        J.as_json_text("raw").alias("record"),
-    )
-    listing_records = elements.withColumn(
-        "key", F.when(J.is_json_object("record"), J.parse(F.col("record"), "struct<symbol:string>").getField("symbol"))
+    is_listing = F.col("dataset") == "stock_info"
+    raws = ok.select(
+        "run_id", "dataset", "symbol", "requested_at", "response_id",
+        F.posexplode(F.when(is_listing, J.as_array("body")).otherwise(F.array("body"))).alias("pos", "raw"),
     )
-    envelopes = ok.filter(F.col("dataset") != "stock_info").select(
-        "run_id", "dataset", "requested_at", "response_id", F.lit(0).alias("pos"),
-        F.col("symbol").alias("key"),
-        F.concat(F.lit('{"symbol":'), J.quote_json_string("symbol"), F.lit(',"metrics":'), F.trim("body"), F.lit("}")).alias("record"),
+    envelope = F.concat(F.lit('{"symbol":'), J.quote_json_string("symbol"), F.lit(',"metrics":'), F.trim("raw"), F.lit("}"))
+    listed_symbol = F.when(J.first_char("raw") == "{", J.parse(F.col("raw"), "struct<symbol:string>").getField("symbol"))
+    return raws.select(
+        "run_id", "dataset", "requested_at", "response_id", "pos",
+        F.when(is_listing, J.as_json_text("raw")).otherwise(envelope).alias("record"),
+        F.when(is_listing, listed_symbol).otherwise(F.col("symbol")).alias("key"),
     )
-    return listing_records.unionByName(envelopes)
 
 
 def keyed_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -98,12 +95,17 @@ def pack_messages(kept: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> tuple[
         F.concat(J.quote_json_string("key"), F.lit(":"), F.col("record")).alias("entry"),
     ).withColumn("cost", F.octet_length("entry").cast("bigint") + 1).withColumn("budget", budget.cast("bigint"))
 
-    rejects = entries.filter(F.col("cost") > F.col("budget")).select(
+    small = entries.filter(F.col("cost") * 2 <= F.col("budget"))
+    large = entries.filter(F.col("cost") * 2 > F.col("budget"))
+    by_size = Window.partitionBy("run_id", "dataset").orderBy(F.desc("cost"), "key")
+    spare = F.col("budget") + LABEL_DIGITS - F.col("cost")
+    numbered = large.select("run_id", "dataset", "key", "cost", (spare >= 1).alias("possible"), spare.alias("spare")).withColumn(
+        "number", F.row_number().over(Window.partitionBy("run_id", "dataset", "possible").orderBy(F.desc("cost"), "key"))
+    )
+    alone = F.col("possible") & (F.length(F.col("number").cast("string")) <= F.col("spare"))
+    rejects = numbered.filter(~alone).select(
         "run_id", "dataset", "key", F.lit(REASON_TOO_LARGE).alias("reason"), F.col("cost").alias("bytes")
     )
-    fits = entries.filter(F.col("cost") <= F.col("budget"))
-    large = fits.filter(F.col("cost") * 2 > F.col("budget"))
-    small = fits.filter(F.col("cost") * 2 <= F.col("budget"))
 
     totals = small.groupBy("run_id", "dataset").agg(F.sum("cost").alias("total"), F.max("budget").alias("b"))
     shards = totals.select(
@@ -122,8 +124,8 @@ def pack_messages(kept: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> tuple[
         F.count("*").cast("int").alias("n_records"),
     )
 
-    large_rank = large.select("run_id", "dataset", "key").withColumn(
-        "bin", (F.row_number().over(Window.partitionBy("run_id", "dataset").orderBy("key")) - 1).cast("int")
+    large_rank = numbered.filter(alone).select(
+        "run_id", "dataset", "key", (F.row_number().over(by_size) - 1).cast("int").alias("bin")
     )
     large_msgs = large.join(large_rank, ["run_id", "dataset", "key"]).select(
         "run_id", "dataset", F.lit(-1).alias("shard"), "bin",
@@ -141,12 +143,12 @@ def pack_messages(kept: DataFrame, max_bytes: int = MAX_MESSAGE_BYTES) -> tuple[
             F.lit(0),
         ) + 1,
     ).select("run_id", "dataset", "shard", "first")
-    numbered = msgs.join(first_chunk, ["run_id", "dataset", "shard"]).withColumn(
+    chunks = msgs.join(first_chunk, ["run_id", "dataset", "shard"]).withColumn(
         "chunk_no", (F.col("first") + F.col("bin")).cast("int")
     )
     category = make_label("dataset", "chunk_no")
     value = F.concat(F.lit("{"), F.col("body"), F.lit(',"category":'), J.quote_json_string(category), F.lit("}"))
-    messages = numbered.select(
+    messages = chunks.select(
         "run_id", "dataset", "chunk_no", category.alias("category"), value.alias("value"), "n_records",
     ).withColumn("bytes", F.octet_length("value").cast("int"))
     return messages, rejects

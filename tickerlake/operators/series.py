@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlake.functions import json as J
@@ -21,42 +21,38 @@ QUARTERLY = "quarterly"
 ANNUAL = "annual"
 GRAINS = {QUARTERLY: "quarter", ANNUAL: "year"}
 
-OBSERVATION = "array<struct<period:string,v:double>>"
-SERIES_SCHEMA = (
-    "struct<metrics:struct<series:struct<"
-    f"quarterly:map<string,{OBSERVATION}>,annual:map<string,{OBSERVATION}>>>>"
-)
+OBSERVATION = "struct<period:string,v:double>"
+SERIES_TEXTS = "struct<series:struct<quarterly:map<string,string>,annual:map<string,string>>>"
+
+
+def observations(text) -> Column:
+    """Observations of one metric's array; anything else but null gives one without a period, which is then reported."""
+    malformed = F.when(text.isNotNull(), F.array(F.lit(None).cast(OBSERVATION)))
+    return F.coalesce(J.elements(text, OBSERVATION), malformed)
 
 
 def series_maps(records: DataFrame) -> DataFrame:
     """``(symbol, quarterly, annual)``: the two series maps of fundamentals records.
 
     ``v`` is parsed as a double; a value that is not a JSON number is NULL
-    while the rest of its array is kept.
+    while the rest of its array is kept. Each metric is parsed by itself, so a
+    malformed one leaves the others whole.
     """
-    parsed = J.parse(F.col("payload"), SERIES_SCHEMA).getField("metrics").getField("series")
-    return records.select(
-        "symbol",
-        parsed.getField(QUARTERLY).alias(QUARTERLY),
-        parsed.getField(ANNUAL).alias(ANNUAL),
-    )
+    texts = J.parse(F.col("payload"), f"struct<metrics:{SERIES_TEXTS}>").getField("metrics").getField("series")
+    parsed = lambda freq: F.transform_values(texts.getField(freq), lambda _, text: observations(text)).alias(freq)
+    return records.select("symbol", parsed(QUARTERLY), parsed(ANNUAL))
 
 
 def raw_observations(records: DataFrame) -> DataFrame:
     """Every series element: ``symbol, freq, metric, period_text, v`` (periods unparsed)."""
-    maps = series_maps(records)
-    per_freq = [
-        maps.select(
-            "symbol",
-            F.lit(freq).alias("freq"),
-            F.explode(F.col(freq)).alias("metric", "obs"),
-        )
-        for freq in (QUARTERLY, ANNUAL)
-    ]
-    exploded = per_freq[0].unionByName(per_freq[1])
-    return exploded.select(
-        "symbol", "freq", "metric", F.inline("obs")
-    ).withColumnRenamed("period", "period_text")
+    texts = J.parse(F.col("payload"), f"struct<metrics:{SERIES_TEXTS}>").getField("metrics").getField("series")
+    by_freq = F.create_map(*[x for freq in (QUARTERLY, ANNUAL) for x in (F.lit(freq), texts.getField(freq))])
+    per_metric = records.select("symbol", F.explode(by_freq).alias("freq", "texts")).select(
+        "symbol", "freq", F.explode("texts").alias("metric", "text")
+    )
+    return per_metric.select("symbol", "freq", "metric", F.inline(observations(F.col("text")))).withColumnRenamed(
+        "period", "period_text"
+    )
 
 
 def series_long(records: DataFrame) -> DataFrame:
@@ -94,17 +90,23 @@ def align_periods(
     non-null observation there. With ``fill_value``, a metric with no
     observation at all in the bucket gets ``fill_value`` while reported nulls
     stay NULL. The result does not depend on input order or partitioning.
+
+    Rows are shuffled once, by symbol. Each step then keeps plain numbers and
+    dates, which Spark aggregates by hashing instead of sorting.
     """
-    wanted = long.filter(F.col("metric").isin(*metrics))
-    bucket = F.trunc("period", grain).alias("period")
+    by_metric = ("symbol", "bucket", "metric")
+    wanted = long.filter(F.col("metric").isin(*metrics)).select("symbol", "metric", "period", "v").repartition("symbol")
+    dated = wanted.groupBy("symbol", "metric", "period").agg(F.max("v").alias("v"))
+    cells = dated.withColumn("bucket", F.trunc("period", grain)).groupBy(*by_metric).agg(
+        F.max_by("v", F.when(F.col("v").isNotNull(), F.col("period"))).alias("v")
+    )
     aggs = []
     for m in metrics:
         is_m = F.col("metric") == m
-        best = F.max(F.when(is_m & F.col("v").isNotNull(), F.struct("period", "v")))
-        aggs.append(best.getField("v").alias(f"{m}_v"))
+        aggs.append(F.max(F.when(is_m, F.col("v"))).alias(f"{m}_v"))
         if fill_value is not None:
             aggs.append(F.max(is_m).alias(f"_{m}_seen"))
-    out = wanted.groupBy("symbol", bucket).agg(*aggs)
+    out = cells.groupBy("symbol", F.col("bucket").alias("period")).agg(*aggs)
     if fill_value is not None:
         out = out.select(
             "symbol",
@@ -126,7 +128,7 @@ def series_zipped(records: DataFrame, metrics: Sequence[str], freq: str = QUARTE
     """
     maps = series_maps(records)
     arrays = [
-        F.coalesce(F.element_at(F.col(freq), F.lit(m)), F.array().cast(OBSERVATION)).alias(m)
+        F.coalesce(F.element_at(F.col(freq), F.lit(m)), F.array().cast(f"array<{OBSERVATION}>")).alias(m)
         for m in metrics
     ]
     zipped = maps.select("symbol", F.arrays_zip(*arrays).alias("z"))

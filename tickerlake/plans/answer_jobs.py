@@ -7,6 +7,7 @@ returns a DataFrame. Readers select only the columns a job needs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+
 from tickerlake.catalog import metric_names
 from tickerlake.operators import audits as A
 from tickerlake.operators import graph as G
@@ -16,6 +17,8 @@ from tickerlake.operators import quotes as Q
 from tickerlake.operators import responses as R
 from tickerlake.operators.series import QUARTERLY
 from tickerlake.sources import tables as T
+from tickerlake.sources.versions import merge_stored
+from tickerlake.sources.workspace import job_folder
 
 
 def _api(spark: SparkSession, base: str, *columns: str) -> DataFrame:
@@ -87,13 +90,16 @@ def approx_distinct_articles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def news_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """News merged across runs into one row per symbol and article."""
-    return N.merge_news(_news_items(spark, base)).select(*N.NEWS_UPSERT_COLUMNS)
+    """Merge the recorded news into the stored news table, one row per symbol and article."""
+    items = _news_items(spark, base)
+    merged = merge_stored(spark, job_folder(spark, "news", base), lambda stored: N.merge_news(items, stored))
+    return merged.select(*N.NEWS_UPSERT_COLUMNS)
 
 
 def upsert_company_dim(spark: SparkSession, base: str) -> DataFrame:
-    """Every recorded profile merged into the company dimension in arrival order."""
-    return H.merge_company_dim(H.profile_answers(_api(spark, base)))
+    """Merge every recorded profile into the stored company dimension; the last to arrive wins."""
+    answers = H.profile_answers(_api(spark, base))
+    return merge_stored(spark, job_folder(spark, "companies", base), lambda stored: H.merge_company_dim(answers, stored))
 
 
 def profile_history(spark: SparkSession, base: str) -> DataFrame:
@@ -102,10 +108,11 @@ def profile_history(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarterly_financials_history(spark: SparkSession, base: str) -> DataFrame:
-    """Quarterly financials from every fundamentals answer, later revisions winning."""
+    """Merge every fundamentals answer into the stored quarterly financials, later revisions winning."""
     metrics = metric_names(T.metric_catalog(spark, base), QUARTERLY)
     obs = H.financial_observations(_api(spark, base), metrics)
-    return H.financials_wide(H.merge_financial_cells(obs), H.financial_buckets(obs), metrics)
+    cells = merge_stored(spark, job_folder(spark, "quarters", base), lambda stored: H.merge_financial_cells(obs, stored))
+    return H.financials_wide(cells, metrics)
 
 
 def listing_diff(spark: SparkSession, base: str) -> DataFrame:

@@ -1,20 +1,26 @@
 """Jobs on the publishing side: plan a fetch run, call the API, pack answers into messages.
 
 ``collect_and_publish`` turns one or more fetch runs' answers into
-size-bounded topic messages; ``publish_to_topic`` and ``publish_to_folder``
-write them out (the latter stands in for the topic offline).
+size-bounded topic messages and writes them to a folder that stands in for the
+topic. ``publish_to_topic`` sends messages to a broker; ``paced`` slows them down.
 """
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.operators import packing as P
 from tickerlake.sources import tables as T
 from tickerlake.sources.market_api import fetch
+from tickerlake.sources.tables import TOPIC_SCHEMA
+from tickerlake.sources.versions import replace_stored
+from tickerlake.sources.workspace import job_folder
 
 NEWS_LOOKBACK_DAYS = 7
 
@@ -58,9 +64,9 @@ def plan_requests(watchlist: DataFrame, as_of: date | str | None = None, exchang
     return listing.unionByName(per_symbol)
 
 
-def request_plan(spark: SparkSession, base: str) -> DataFrame:
+def request_plan(spark: SparkSession, base: str, as_of: date | str | None = None, exchange: str = "US") -> DataFrame:
     """The calls of one fetch run for the watchlist under ``base``."""
-    return plan_requests(T.watchlist(spark, base))
+    return plan_requests(T.watchlist(spark, base), as_of, exchange)
 
 
 def fetch_market_api(requests: DataFrame, transport, calls_per_second: float | None = None, partitions: int | None = None) -> DataFrame:
@@ -68,16 +74,27 @@ def fetch_market_api(requests: DataFrame, transport, calls_per_second: float | N
     return fetch(requests, transport, calls_per_second=calls_per_second, partitions=partitions)
 
 
-def _packed(spark: SparkSession, base: str):
-    records = P.answer_records(T.api_responses(spark, base))
+def _packed(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Kept records, rejects and messages; the records are stored once, and everything is built from them."""
+    records = replace_stored(P.answer_records(T.api_responses(spark, base)), job_folder(spark, "answer-records", base))
     kept, key_rejects = P.keyed_records(records)
     messages, size_rejects = P.pack_messages(kept)
     return kept, key_rejects.unionByName(size_rejects), messages
 
 
+def published_topic(spark: SparkSession, base: str) -> str:
+    """The folder that stands for the topic to which ``collect_and_publish`` writes."""
+    return f"{job_folder(spark, 'published-topic', base)}/{T.TOPIC_LOG}.parquet"
+
+
 def collect_and_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Size-bounded, labelled messages of every fetch run's usable answers."""
-    return _packed(spark, base)[2]
+    """Pack every fetch run's usable answers into size-bounded, labelled messages and publish them.
+
+    Returns the messages. Rejected records are listed by ``pack_rejects``.
+    """
+    messages = replace_stored(_packed(spark, base)[2], job_folder(spark, "messages", base))
+    publish_to_folder(messages, published_topic(spark, base))
+    return messages
 
 
 def pack_rejects(spark: SparkSession, base: str) -> DataFrame:
@@ -88,7 +105,20 @@ def pack_rejects(spark: SparkSession, base: str) -> DataFrame:
 def pack_roundtrip_check(spark: SparkSession, base: str) -> DataFrame:
     """Unpacking the packed messages returns every kept record; no message is too large."""
     kept, rejects, messages = _packed(spark, base)
-    return P.roundtrip_check(kept, rejects, messages)
+    return P.roundtrip_check(kept, rejects, replace_stored(messages, job_folder(spark, "checked-messages", base)))
+
+
+def paced(messages: DataFrame, messages_per_second: float, writers: int = 1) -> DataFrame:
+    """The message values, handed on by ``writers`` tasks at no more than ``messages_per_second`` in all."""
+    pause = writers / messages_per_second
+
+    def hand_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                yield batch.slice(i, 1)
+                time.sleep(pause)
+
+    return messages.select("value").repartition(writers).mapInArrow(hand_on, "value string")
 
 
 def publish_to_topic(messages: DataFrame, servers: str, topic: str) -> None:
@@ -103,5 +133,15 @@ def publish_to_topic(messages: DataFrame, servers: str, topic: str) -> None:
 
 
 def publish_to_folder(messages: DataFrame, path: str) -> None:
-    """Append messages as topic-shaped Parquet files (a file stand-in for the topic)."""
-    messages.select("run_id", "dataset", "chunk_no", "category", "value").write.mode("append").parquet(path)
+    """Append message values to a folder of topic records, a file stand-in for the topic.
+
+    Each task writes one topic partition. Offsets go on after the greatest one in the folder.
+    """
+    spark = messages.sparkSession
+    spark.createDataFrame([], TOPIC_SCHEMA).write.mode("append").parquet(path)
+    last = spark.read.schema(TOPIC_SCHEMA).parquet(path).agg(F.max("offset")).first()[0]
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    messages.select(
+        F.lit("market").alias("topic"), F.spark_partition_id().alias("partition"),
+        (place + F.lit(0 if last is None else last + 1)).alias("offset"), F.current_timestamp().alias("timestamp"), "value",
+    ).write.mode("append").parquet(path)

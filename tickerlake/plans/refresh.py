@@ -9,9 +9,6 @@ never a mix. Tables are written in parallel tasks, never coalesced to one.
 
 from __future__ import annotations
 
-import uuid
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +18,7 @@ from tickerlake.operators import messages as M
 from tickerlake.operators import tables as TB
 from tickerlake.plans import feed_tables as FT
 from tickerlake.sources import tables as T
+from tickerlake.sources.versions import make_current, new_version, version_path
 from tickerlake.sources.workspace import job_folder
 
 CSV_WRITE = {
@@ -43,13 +41,22 @@ STAR_TABLES = {
 }
 
 
+def _replace_texts(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.regexp_replace(F.col(f"`{c}`"), pattern, replacement) for c in texts})
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header that round-trips any text (commas, quotes, newlines, padding, NULL vs '')."""
-    df.write.mode("overwrite").options(**CSV_WRITE).csv(path)
+    """CSV with a header that round-trips any text (commas, quotes, newlines, padding, NULL vs '').
+
+    NULL is written as ``\\N``. A text that reads ``\\N`` itself gets one more backslash in front.
+    """
+    _replace_texts(df, r"\A(\\+N)\z", r"\\$1").write.mode("overwrite").options(**CSV_WRITE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_READ).csv(path)
+    """The table that ``write_csv`` stored."""
+    return _replace_texts(spark.read.schema(schema).options(**CSV_READ).csv(path), r"\A\\(\\+N)\z", "$1")
 
 
 def write_json_lines(df: DataFrame, path: str) -> None:
@@ -68,8 +75,8 @@ def refresh_market_tables(spark: SparkSession, base: str) -> DataFrame:
     appends the pointer that makes the version current.
     """
     root = job_folder(spark, "published", base)
-    version = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
-    out = f"{root}/versions/{version}"
+    version = new_version()
+    out = version_path(root, version)
     current = FT.current(spark, base).persist()
     try:
         tables = FT.market_tables(spark, base, current)
@@ -88,22 +95,12 @@ def refresh_market_tables(spark: SparkSession, base: str) -> DataFrame:
         TB.record_rejects(rejects_in).write.mode("overwrite").parquet(f"{out}/record_rejects")
         written_tables = {n: spark.read.parquet(f"{out}/tables/{n}") for n in tables}
         A.fk_audit(FT.fk_checks(written_tables)).write.mode("overwrite").parquet(f"{out}/fk_audit")
-        spark.createDataFrame([(version,)], "version string").write.mode("append").parquet(f"{root}/pointers")
+        make_current(spark, root, version)
     finally:
         current.unpersist()
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def current_version(spark: SparkSession, base: str) -> str | None:
-    """The version folder of the latest completed refresh, or None."""
-    root = job_folder(spark, "published", base)
-    try:
-        row = spark.read.parquet(f"{root}/pointers").agg(F.max("version")).first()
-    except Exception:
-        return None
-    return row[0]
-
-
 def star_schema_publish(spark: SparkSession, base: str, database: str = "default") -> DataFrame:
     """Write the seven star-schema tables as catalog tables and report their columns as read back.
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.sources.tables import TOPIC_LOG, table_path
 from tickerlake.sources.topic import topic_file_stream
+from tickerlake.sources.versions import read_current
 from tickerlake.sources.workspace import job_folder
 from tickerlake.streaming import boards as B
 from tickerlake.streaming import landing as L
@@ -57,9 +58,9 @@ def landed_topic_rejects(spark: SparkSession, base: str) -> DataFrame:
 def _board(spark: SparkSession, base: str, name: str, build) -> DataFrame:
     zone = landing_zone(spark, base)
     L.backfill(_topic(spark, base), zone)
-    spark.createDataFrame([], BOARD_SCHEMAS[name]).write.mode("append").parquet(zone.table(name))
     B.run_board(build(B.raw_stream(spark, zone)), zone, name).awaitTermination()
-    return spark.read.schema(BOARD_SCHEMAS[name]).parquet(zone.table(name))
+    board = read_current(spark, zone.table(name))
+    return spark.createDataFrame([], BOARD_SCHEMAS[name]) if board is None else board
 
 
 def stream_latest_quotes(spark: SparkSession, base: str) -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tickerlake.functions import json as J
 from tickerlake.functions.dates import minute_utc
 from tickerlake.operators.messages import unpack_entries
-from tickerlake.operators.quotes import PRICE_FIELDS
 from tickerlake.operators.tables import QUOTE_FIELDS
+from tickerlake.sources.versions import replace_stored
 from tickerlake.streaming.landing import RAW_SCHEMA, LandingZone
 
 
@@ -65,23 +65,13 @@ def message_counts(landed: DataFrame) -> DataFrame:
     )
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def run_board(view: DataFrame, zone: LandingZone, name: str, available_now: bool = True):
     """Run a complete-mode aggregate stream that republishes ``name`` after each batch."""
     writer = (
         view.writeStream.outputMode("complete")
-        .foreachBatch(_replace_table(zone.table(name)))
-        .option("checkpointLocation", zone.checkpoint(f"{name}-from-dataset-folders"))
+        .foreachBatch(lambda board, _: replace_stored(board, zone.table(name)))
+        .option("checkpointLocation", zone.checkpoint(f"{name}-board"))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
-
-
-QUOTE_BOARD_COLUMNS = ("symbol", *[c for c in PRICE_FIELDS if c not in ("d", "dp")], "quote_time", "offset", "partition")
