@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tickerlake.functions import json as J
 from tickerlake.functions.dates import parse_iso_date
-from tickerlake.operators.series import SERIES_TEXTS, observations
+from tickerlake.operators.series import QUARTERLY, series_by_metric
 from tickerlake.operators.tables import PROFILE_FIELDS
 
 COMPANY_TEXT = ("country", "currency", "estimateCurrency", "exchange", "industry", "logo", "name", "phone", "ticker", "weburl")
@@ -103,16 +103,15 @@ def financial_observations(api: DataFrame, metrics: Sequence[str]) -> DataFrame:
     periods are dropped and non-numbers are NULL. Copies of an answer yield
     identical rows, which the max-based merge ignores.
     """
-    series = J.parse(F.col("body"), SERIES_TEXTS)
     answers = api.filter((F.col("dataset") == "basic_financial") & (F.col("status") == 200)).filter(
         J.is_json_object("body")
     )
     per_metric = answers.select(
         "symbol", "received_at", "response_id",
-        F.explode(series.getField("series").getField("quarterly")).alias("metric", "text"),
+        F.explode(series_by_metric(F.col("body"), QUARTERLY)).alias("metric", "obs"),
     ).filter(F.col("metric").isin(*metrics))
     return per_metric.select(
-        "symbol", "metric", "received_at", "response_id", F.inline(observations(F.col("text")))
+        "symbol", "metric", "received_at", "response_id", F.inline("obs")
     ).select(
         "symbol", "metric", parse_iso_date("period").alias("period"), "v", "received_at", "response_id"
     ).filter(F.col("period").isNotNull())

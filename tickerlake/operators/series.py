@@ -4,7 +4,7 @@ A fundamentals record carries ``series.quarterly`` and ``series.annual``:
 for each metric an array of ``{period, v}`` observations, newest first, of
 different lengths. ``series_long`` turns them into long rows;
 ``align_periods`` folds long rows into one row per symbol and calendar
-bucket with one column per declared metric, in a single aggregate.
+bucket with one column per declared metric, after a single shuffle.
 """
 
 from __future__ import annotations
@@ -16,43 +16,43 @@ from pyspark.sql import functions as F
 
 from tickerlake.functions import json as J
 from tickerlake.functions.dates import parse_iso_date
+from tickerlake.operators.tables import metrics_text
 
 QUARTERLY = "quarterly"
 ANNUAL = "annual"
 GRAINS = {QUARTERLY: "quarter", ANNUAL: "year"}
 
 OBSERVATION = "struct<period:string,v:double>"
-SERIES_TEXTS = "struct<series:struct<quarterly:map<string,string>,annual:map<string,string>>>"
 
 
-def observations(text) -> Column:
+def _observations(text: Column) -> Column:
     """Observations of one metric's array; anything else but null gives one without a period, which is then reported."""
     malformed = F.when(text.isNotNull(), F.array(F.lit(None).cast(OBSERVATION)))
     return F.coalesce(J.elements(text, OBSERVATION), malformed)
 
 
-def series_maps(records: DataFrame) -> DataFrame:
-    """``(symbol, quarterly, annual)``: the two series maps of fundamentals records.
+def series_by_metric(text: Column, freq: str) -> Column:
+    """The arrays of ``{period, v}`` of a fundamentals body's ``freq`` series, by metric.
 
     ``v`` is parsed as a double; a value that is not a JSON number is NULL
-    while the rest of its array is kept. Each metric is parsed by itself, so a
-    malformed one leaves the others whole.
+    while the rest of its array is kept. If any metric is malformed, each is
+    parsed by itself, which leaves the others whole.
     """
-    texts = J.parse(F.col("payload"), f"struct<metrics:{SERIES_TEXTS}>").getField("metrics").getField("series")
-    parsed = lambda freq: F.transform_values(texts.getField(freq), lambda _, text: observations(text)).alias(freq)
-    return records.select("symbol", parsed(QUARTERLY), parsed(ANNUAL))
+    values = lambda kind: J.parse(text, f"struct<series:struct<{freq}:map<string,{kind}>>>").getField("series").getField(freq)
+    one_by_one = F.transform_values(values("string"), lambda _, metric: _observations(metric))
+    return F.coalesce(values(f"array<{OBSERVATION}>"), one_by_one)
 
 
 def raw_observations(records: DataFrame) -> DataFrame:
     """Every series element: ``symbol, freq, metric, period_text, v`` (periods unparsed)."""
-    texts = J.parse(F.col("payload"), f"struct<metrics:{SERIES_TEXTS}>").getField("metrics").getField("series")
-    by_freq = F.create_map(*[x for freq in (QUARTERLY, ANNUAL) for x in (F.lit(freq), texts.getField(freq))])
-    per_metric = records.select("symbol", F.explode(by_freq).alias("freq", "texts")).select(
-        "symbol", "freq", F.explode("texts").alias("metric", "text")
-    )
-    return per_metric.select("symbol", "freq", "metric", F.inline(observations(F.col("text")))).withColumnRenamed(
-        "period", "period_text"
-    )
+    per_freq = [
+        records.select(
+            "symbol", F.lit(freq).alias("freq"), F.explode(series_by_metric(metrics_text(), freq)).alias("metric", "obs")
+        )
+        for freq in (QUARTERLY, ANNUAL)
+    ]
+    exploded = per_freq[0].unionByName(per_freq[1])
+    return exploded.select("symbol", "freq", "metric", F.inline("obs")).withColumnRenamed("period", "period_text")
 
 
 def series_long(records: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def series_zipped(records: DataFrame, metrics: Sequence[str], freq: str = QUARTE
     invalid or past the end of a shorter array) and ``<m>_v``. Arrays of
     different lengths pad with NULL.
     """
-    maps = series_maps(records)
+    maps = records.select("symbol", series_by_metric(metrics_text(), freq).alias(freq))
     arrays = [
         F.coalesce(F.element_at(F.col(freq), F.lit(m)), F.array().cast(f"array<{OBSERVATION}>")).alias(m)
         for m in metrics
