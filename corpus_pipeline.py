@@ -29,7 +29,10 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates.
+
+    Rows that repeat a doc_id are one document and stay or go together; rows without one stay.
+    """
     copies = near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
@@ -40,10 +43,13 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents as often as the mix of sources takes them: up to three times, or not at all."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.join(taken, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(docs.columns)
+    """Documents as often as the mix of sources takes them: up to three times, or not at all.
+
+    Rows that share a doc_id, or have none, are taken as often as the one of them that the mix takes most.
+    """
+    taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
+    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return repeated.withColumn("copy", F.explode(F.expr("sequence(1, taken_copies)"))).select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
