@@ -1,7 +1,9 @@
 """Results on small made-up rows where a shortcut would lose or change data."""
 
+import shutil
 from datetime import date, datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickerlake.functions import json as J
@@ -10,8 +12,13 @@ from tickerlake.plans import stream_jobs
 from tickerlake.sources.tables import TOPIC_LOG, table_path, topic_log
 
 
-def test_stream_reads_a_topic_stored_as_part_files(spark, sf001, scratch):
-    topic_log(spark, sf001).repartition(5).write.parquet(table_path(scratch, TOPIC_LOG))
+@pytest.mark.parametrize("parts", [0, 5])
+def test_stream_reads_a_topic_stored_as_one_file_or_as_part_files(spark, sf001, scratch, parts):
+    target = table_path(scratch, TOPIC_LOG)
+    if parts:
+        topic_log(spark, sf001).repartition(parts).write.parquet(target)
+    else:
+        shutil.copyfile(table_path(sf001, TOPIC_LOG), target)
     landed = stream_jobs.land_topic_stream(spark, scratch)
     keys = lambda df: {tuple(r) for r in df.select("partition", "offset").collect()}
     rejected = keys(stream_jobs.landed_topic_rejects(spark, scratch))

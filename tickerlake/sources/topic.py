@@ -17,11 +17,15 @@ from tickerlake.sources.tables import TOPIC_SCHEMA
 def topic_file_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream topic records from ``path``, a Parquet file or a folder of part files."""
+    """Stream topic records from ``path``, a Parquet file, a folder of part files or a pattern for such.
+
+    A plain path becomes a pattern that matches only itself, since Spark takes a plain path for a folder.
+    """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    path = path.rstrip("/")
+    return reader.parquet(path if set("*?[{") & set(path) else f"{path[:-1]}[{path[-1]}]")
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> DataFrame:
