@@ -34,6 +34,8 @@ BANDS = 25
 ROWS = 5
 BLOCK = 128
 SLACK = 5.0
+MARKS = 1 << 25
+"""Bits that mark documents with a candidate partner: at most 524,288 rows of 64 bits to broadcast, whatever the input."""
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -108,9 +110,21 @@ def _hub_pairs(nodes: DataFrame, threshold: int) -> DataFrame:
     return spool(signed.select("hub", "node", "signature", "hub_signature", "members").mapInArrow(agree, "hub bigint, node bigint"), "pairs")
 
 
+def _probably_in(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``documents`` without most of those whose doc_id isn't in ``wanted``; those in it all stay.
+
+    Each wanted id sets one of ``MARKS`` bits, so that texts without a partner needn't be shuffled to be dropped.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    bit = F.pmod(place, F.lit(64)).cast("int")
+    marks = wanted.groupBy(F.floor(place / 64).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)).alias("bits"))
+    found = documents.join(F.broadcast(marks), F.floor(place / 64) == F.col("word"))
+    return found.where(F.getbit("bits", bit) == 1).select(documents.columns)
+
+
 def _compare_with_hubs(documents: DataFrame, pairs: DataFrame, size: int, threshold: int) -> DataFrame:
     """Each pair with its link and the shingles that only one of the two has."""
-    wanted = pairs.select("node").union(pairs.select("hub")).distinct().withColumnRenamed("node", "doc_id")
+    wanted = spool(pairs.select("node").union(pairs.select("hub")).distinct().withColumnRenamed("node", "doc_id"), "wanted")
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,7 +132,7 @@ def _compare_with_hubs(documents: DataFrame, pairs: DataFrame, size: int, thresh
                 sets = [x.view(np.int64) for x in shingle_sets(batch["text"][a:b], size)]
                 yield pa.RecordBatch.from_arrays([batch["doc_id"][a:b], pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
-    sets = spool(documents.join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node bigint, shingles array<bigint>"), "sets")
+    sets = spool(_probably_in(documents, wanted).join(wanted, "doc_id", "left_semi").mapInArrow(expand, "node bigint, shingles array<bigint>"), "sets")
     both = pairs.join(sets, "node").join(sets.toDF("hub", "hub_shingles"), "hub")
     apart = both.select("hub", "node", F.size("shingles").alias("n"), F.size("hub_shingles").alias("n_hub"),
                         F.array_except("shingles", "hub_shingles").alias("more"), F.array_except("hub_shingles", "shingles").alias("less"))
