@@ -7,8 +7,10 @@ import datetime as dt
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from tickerlake.catalog import Metric
 from tickerlake.operators import graph as G
 from tickerlake.operators import messages as M
 from tickerlake.operators import packing as P
@@ -210,3 +212,8 @@ def test_graph_against_brute_force(spark):
     for node in nodes:
         assert ranks[node][0] == deg[idx[node]]
         assert abs(ranks[node][1] - expected[idx[node]]) < 1e-9
+
+
+def test_declared_metrics_that_share_a_column_are_refused(spark):
+    with pytest.raises(ValueError, match="share a column"):
+        TB.basic_metrics(spark.range(0), [Metric("a/b", "double"), Metric("A_b", "double")])

@@ -1,26 +1,20 @@
 """Stored tables: merges in batches, failed writes, publishing and exports. All rows are made up for the tests."""
 
 import json
-from datetime import date, datetime
+from datetime import date
 
 import pytest
+from made_up_feed import answer, feed
 from pyspark.sql import functions as F
 
 from tickerlake.operators import packing, series
 from tickerlake.plans import answer_jobs, publish_jobs, refresh, stream_jobs
 from tickerlake.sources import versions
-from tickerlake.sources.tables import API_RESPONSES, METRIC_CATALOG, table_path
+from tickerlake.sources.tables import METRIC_CATALOG, table_path
 
-API = ("response_id long, run_id long, dataset string, symbol string, endpoint string, params map<string,string>, "
-       "requested_at timestamp, received_at timestamp, status int, body string")
 MERGES = (answer_jobs.news_upsert, answer_jobs.upsert_company_dim, answer_jobs.quarterly_financials_history)
 
 
-def answer(number, dataset, symbol, body, run=1):
-    at = datetime(2024, 5, 1, 12, number)
-    return number, run, dataset, symbol, "/x", {}, at, at, 200, body if isinstance(body, str) else json.dumps(body)
-
-
 def quarters(*observations):
     return {"series": {"quarterly": {"eps": [{"period": p, "v": v} for p, v in observations]}}}
 
@@ -35,11 +29,6 @@ BATCHES = [
 ]
 
 
-def feed(spark, folder, answers):
-    spark.createDataFrame(answers, API).write.mode("append").parquet(table_path(folder, API_RESPONSES))
-    return folder
-
-
 @pytest.fixture
 def base(spark, scratch):
     catalog = spark.createDataFrame([("eps", "quarterly", 1, "double")], "metric string, frequency string, position int, value_type string")

@@ -54,32 +54,8 @@ def column_clashes(metrics: list[Metric]) -> dict[str, list[str]]:
     return {k: sorted(v) for k, v in by_column.items() if len(v) > 1}
 
 
-COMPANY_COLUMNS = (
-    ("symbol", "string"), ("country", "string"), ("currency", "string"), ("estimateCurrency", "string"),
-    ("exchange", "string"), ("industry", "string"), ("ipo", "date"), ("logo", "string"),
-    ("marketCapitalization", "double"), ("name", "string"), ("phone", "string"),
-    ("shareOutstanding", "double"), ("ticker", "string"), ("weburl", "string"),
-)
-PRICE_COLUMNS = (
-    ("symbol", "string"), ("c", "double"), ("d", "double"), ("dp", "double"), ("h", "double"),
-    ("l", "double"), ("o", "double"), ("pc", "double"), ("t", "date"),
-)
-NEWS_COLUMNS = (
-    ("url", "string"), ("summary", "string"), ("id", "bigint"), ("source", "string"),
-    ("headline", "string"), ("image", "string"), ("category", "string"), ("related", "string"),
-    ("datetime", "date"), ("symbol", "string"),
-)
 LISTING_COLUMNS = (
     ("symbol", "string"), ("currency", "string"), ("description", "string"), ("displaySymbol", "string"),
     ("figi", "string"), ("isin", "string"), ("mic", "string"), ("shareClassFIGI", "string"),
     ("symbol2", "string"), ("type", "string"),
 )
-CALENDAR_COLUMNS = (
-    ("date", "date"), ("year", "bigint"), ("month", "bigint"), ("day", "bigint"),
-    ("day_of_week", "bigint"), ("week_of_year", "bigint"), ("quarter", "bigint"),
-)
-
-
-def ddl(columns) -> str:
-    """A Spark DDL schema string from (name, type) pairs; names are back-quoted."""
-    return ", ".join(f"`{n}` {t}" for n, t in columns)

@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickerlake import DATASETS
-
 LABEL_PATTERN = r"^(.+)_([0-9]+)$"
 """A label is a dataset name, an underscore and a chunk number; dataset names hold '_'."""
 
@@ -15,22 +13,6 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def label_dataset(category) -> Column:
-    """Dataset part of a label; NULL when the label does not match the pattern."""
-    c = _col(category)
-    return F.when(c.rlike(LABEL_PATTERN), F.regexp_extract(c, LABEL_PATTERN, 1))
-
-
-def label_chunk_no(category) -> Column:
-    """Chunk number of a label as int; NULL when it does not match or overflows."""
-    c = _col(category)
-    return F.when(c.rlike(LABEL_PATTERN), F.regexp_extract(c, LABEL_PATTERN, 2).try_cast("int"))
-
-
 def make_label(dataset, chunk_no) -> Column:
     """Build the label of a chunk: dataset, '_', chunk number."""
     return F.concat_ws("_", _col(dataset), _col(chunk_no).cast("string"))
-
-
-def is_known_dataset(dataset) -> Column:
-    return _col(dataset).isin(*DATASETS)

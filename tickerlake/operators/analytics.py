@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def star_news_calendar(news: DataFrame, calendar: DataFrame) -> DataFrame:
-    """News rows with year, quarter, ISO week and weekday of their calendar day."""
-    cal = calendar.select(
-        F.col("date").alias("datetime"), "year", "quarter", "week_of_year", "day_of_week"
-    )
-    return news.join(F.broadcast(cal), "datetime", "left").select(*news.columns, "year", "quarter", "week_of_year", "day_of_week")
+CALENDAR_PARTS = ("year", "quarter", "week_of_year", "day_of_week")
+
+
+def with_calendar(fact: DataFrame, day: str, calendar: DataFrame) -> DataFrame:
+    """Fact rows with year, quarter, ISO week and weekday of the date in ``day``; NULL outside the calendar."""
+    days = calendar.select(F.col("date").alias(day), *CALENDAR_PARTS)
+    return fact.join(F.broadcast(days), day, "left").select(fact["*"], *CALENDAR_PARTS)
 
 
 def star_metrics_company(snapshot: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 from tickerlake.functions import json as J
 
 WHITE_SPACE = " \t\n\x0b\f\r"
-LISTING_ITEM = "array<struct<symbol:string>>"
+LISTING_ITEM = "struct<symbol:string>"
 
 
 def normalise_symbol(c):
@@ -31,7 +31,7 @@ def listing_answers(api: DataFrame) -> DataFrame:
 
 def listed_symbols(answers: DataFrame) -> DataFrame:
     """``response_id, run_id, received_at, symbol`` for every element of listing answers."""
-    items = J.parse(F.col("body"), LISTING_ITEM)
+    items = J.elements("body", LISTING_ITEM)
     return answers.select(
         "response_id", "run_id", "received_at", F.explode(items).alias("e")
     ).select("response_id", "run_id", "received_at", F.col("e.symbol").alias("symbol"))
@@ -110,13 +110,6 @@ def fk_audit(checks: Sequence[tuple[DataFrame, str, DataFrame, str, str]]) -> Da
     return out
 
 
-def pk_audit(table: DataFrame, key: str, label: str) -> DataFrame:
-    """Primary-key violations: key values held by several rows, and NULL keys."""
-    counts = table.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("rows"))
-    bad = counts.filter((F.col("rows") > 1) | F.col("_k").isNull())
-    return bad.select(F.lit(label).alias("pk"), F.col("_k").cast("string").alias("value"), "rows")
-
-
 def key_summary(table: DataFrame, key: str, label: str) -> DataFrame:
     """One row that sums up a primary key: rows, distinct values, NULLs and values held by several rows."""
     counts = table.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("rows"))

@@ -15,13 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerlake.catalog import (
-    CALENDAR_COLUMNS,
-    COMPANY_COLUMNS,
     LISTING_COLUMNS,
-    NEWS_COLUMNS,
-    PRICE_COLUMNS,
     Metric,
-    ddl,
+    column_clashes,
 )
 from tickerlake.functions import json as J
 from tickerlake.functions.dates import day_in_zone, parse_iso_date, utc_day_of_epoch
@@ -107,10 +103,9 @@ def price_quotes(records: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def articles(records: DataFrame) -> DataFrame:
-    """``symbol`` and one ``a`` struct per element of a news record's metrics array."""
+    """``symbol`` and one ``a`` struct per element of a news record's metrics array; its fields are NULL if it is no object."""
     shaped = with_metrics_shape(records).filter(F.col("metrics_kind") == "array")
-    parsed = J.parse(F.col("metrics"), f"array<{ARTICLE_FIELDS}>")
-    return shaped.select("symbol", F.explode(parsed).alias("a"))
+    return shaped.select("symbol", F.explode(J.elements("metrics", ARTICLE_FIELDS)).alias("a"))
 
 
 def news_articles(records: DataFrame, replace_summary_commas: bool = True) -> DataFrame:
@@ -157,8 +152,10 @@ def basic_metrics(records: DataFrame, snapshot_metrics: Sequence[Metric]) -> Dat
 
     One column per declared snapshot metric, named with '/' replaced by '_';
     numbers as doubles and dates as strict ``yyyy-MM-dd`` dates; undeclared
-    keys dropped, absent keys NULL.
+    keys dropped, absent keys NULL. Declared names that would share a column are an error.
     """
+    if clashes := column_clashes(snapshot_metrics):
+        raise ValueError(f"declared metrics share a column name: {clashes}")
     fields = ",".join(
         f"`{m.name}`:{'double' if m.value_type == 'double' else 'string'}" for m in snapshot_metrics
     )
@@ -232,15 +229,3 @@ def dim_date(spark: SparkSession, start: str = "2020-01-01", end: str = "2025-12
         F.weekofyear(d).cast("bigint").alias("week_of_year"),
         F.quarter(d).cast("bigint").alias("quarter"),
     )
-
-
-def empty_table(spark: SparkSession, columns) -> DataFrame:
-    """An empty DataFrame with a declared schema."""
-    return spark.createDataFrame([], ddl(columns))
-
-
-__all__ = [
-    "CALENDAR_COLUMNS", "COMPANY_COLUMNS", "NEWS_COLUMNS", "PRICE_COLUMNS", "LISTING_COLUMNS",
-    "company_profiles", "price_quotes", "news_articles", "stock_listing", "stock_listing_top",
-    "basic_metrics", "metric_name_collisions", "record_rejects", "dim_date", "articles", "empty_table",
-]

@@ -210,7 +210,22 @@ def market_tables(spark: SparkSession, base: str, current: DataFrame) -> dict[st
 
 def star_news_calendar(spark: SparkSession, base: str) -> DataFrame:
     """News rows joined to their calendar day; days outside the calendar keep NULL parts."""
-    return AN.star_news_calendar(news_articles(spark, base), TB.dim_date(spark))
+    return AN.with_calendar(news_articles(spark, base), "datetime", TB.dim_date(spark))
+
+
+def star_price_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Quotes joined to their calendar day; days outside the calendar keep NULL parts."""
+    return AN.with_calendar(price_quotes(spark, base), "t", TB.dim_date(spark))
+
+
+def star_quarterly_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Quarterly financials joined to the calendar day on which their quarter starts."""
+    return AN.with_calendar(quarterly_financials(spark, base), "period", TB.dim_date(spark))
+
+
+def star_yearly_calendar(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly financials joined to the calendar day on which their year starts."""
+    return AN.with_calendar(yearly_financials(spark, base), "period", TB.dim_date(spark))
 
 
 def star_metrics_company(spark: SparkSession, base: str) -> DataFrame:
