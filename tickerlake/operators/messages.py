@@ -34,30 +34,34 @@ def classify_topic_records(topic: DataFrame) -> DataFrame:
     not a JSON object, no string category, a category that is not a label,
     or a label of an unknown dataset. Only the top-level keys and the category
     value are parsed; payloads are skipped, not materialised.
+
+    The rules are generated from the parsed head of a message, so that filters
+    and columns that use them never parse the message again.
     """
-    keys = F.json_object_keys("value")
-    head = F.from_json("value", "struct<category:variant>")
-    category_kind = F.schema_of_variant(head.getField("category"))
-    category = F.when(category_kind == "STRING", F.variant_get(head.getField("category"), "$", "string"))
+    head = F.struct(
+        F.json_object_keys("value").isNotNull().alias("is_object"),
+        F.from_json("value", "struct<category:variant>").getField("category").alias("category"),
+    )
+    return topic.select("*", F.inline(F.transform(F.array(head), _judge_head)))
+
+
+def _judge_head(head: Column) -> Column:
+    label = head.getField("category")
+    category = F.when(F.schema_of_variant(label) == "STRING", F.variant_get(label, "$", "string"))
     dataset = F.regexp_extract(category, LABEL_PATTERN, 1)
     chunk_no = F.regexp_extract(category, LABEL_PATTERN, 2).try_cast("int")
-    is_label = category.rlike(LABEL_PATTERN) & chunk_no.isNotNull()
     reason = (
-        F.when(keys.isNull(), F.lit(REJECT_NOT_JSON))
+        F.when(~head.getField("is_object"), F.lit(REJECT_NOT_JSON))
         .when(category.isNull(), F.lit(REJECT_NO_CATEGORY))
-        .when(~is_label, F.lit(REJECT_BAD_LABEL))
+        .when(~category.rlike(LABEL_PATTERN) | chunk_no.isNull(), F.lit(REJECT_BAD_LABEL))
         .when(~dataset.isin(*DATASETS), F.lit(REJECT_UNKNOWN_DATASET))
     )
-    return (
-        topic.withColumn("_category", category)
-        .withColumn("reason", reason)
-        .select(
-            "*",
-            F.when(F.col("reason").isNull(), F.col("_category")).alias("category"),
-            F.when(F.col("reason").isNull(), dataset).alias("dataset"),
-            F.when(F.col("reason").isNull(), chunk_no).alias("chunk_no"),
-        )
-        .drop("_category")
+    landable = reason.isNull()
+    return F.struct(
+        reason.alias("reason"),
+        F.when(landable, category).alias("category"),
+        F.when(landable, dataset).alias("dataset"),
+        F.when(landable, chunk_no).alias("chunk_no"),
     )
 
 
@@ -119,11 +123,14 @@ def unpack_entries(messages: DataFrame, *carry: str) -> DataFrame:
 def latest_message_per_label(landed: DataFrame) -> DataFrame:
     """The landed record with the greatest (timestamp, partition, offset) for every label."""
     order = F.struct("timestamp", "partition", "offset")
-    record = F.struct("dataset", "chunk_no", "partition", "offset", "timestamp", "value")
+    record = F.struct("partition", "offset", "timestamp", "value")
+    # All records of a label agree on these parts. Collecting them makes Spark hash the labels
+    # of a task; by max_by alone it would sort all message bodies.
+    parts = F.collect_set(F.struct("dataset", "chunk_no"))[0]
     return (
         landed.groupBy("category")
-        .agg(F.max_by(record, order).alias("r"))
-        .select("category", "r.dataset", "r.chunk_no", "r.partition", "r.offset", "r.timestamp", "r.value")
+        .agg(parts.alias("p"), F.max_by(record, order).alias("r"))
+        .select("category", "p.dataset", "p.chunk_no", "r.partition", "r.offset", "r.timestamp", "r.value")
     )
 
 
