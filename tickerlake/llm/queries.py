@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from tickerlake.llm.near_dedup import near_duplicates
 from tickerlake.llm.quality_model import learn_quality, score_quality
 from tickerlake.llm.quality_rules import fails, rule_ledger
+from tickerlake.llm.ranked_search import rank_documents
 from tickerlake.llm.secret_scan import find_secrets
 from tickerlake.llm.sentence_pieces import decode_ids, encode_texts
+from tickerlake.llm.sequence_packing import pack_pieces, token_pieces
 from tickerlake.llm.source_mixing import mix_sources
 from tickerlake.llm.storage import new_folder
 from tickerlake.llm.substring_dedup import remove_repeats
@@ -24,6 +26,7 @@ from tickerlake.llm.web_archive import read_archive, write_archive
 from tickerlake.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def fold(count: int) -> Column:
@@ -104,3 +107,14 @@ def group_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """Words of each document that passages found earlier in the corpus take away, and a digest of the rest."""
     return remove_repeats(documents(spark, base)).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def pack_documents(spark: SparkSession, base: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Place of each token piece of all documents in training sequences of 4096 tokens, with a checksum of its ids."""
+    pieces = token_pieces(documents(spark, base), tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    return pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def rank_for_benchmark(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that score best for each benchmark text."""
+    return rank_documents(documents(spark, base), read_table(spark, base, "benchmark", "item_id", "text"))
