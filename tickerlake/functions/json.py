@@ -59,11 +59,14 @@ def first_char(text) -> Column:
 def is_json(text) -> Column:
     """True when the whole text is one JSON value, possibly an object with repeated keys.
 
-    The value is parsed as the only member of an object, so text after it and
-    single-quoted strings make it invalid.
+    Text after the value and single-quoted strings make it invalid.
     """
-    member = F.from_json(F.concat(F.lit('{"v":'), _col(text), F.lit("}")), STRING_MAP, {"allowSingleQuotes": "false"})
-    return F.coalesce(F.size(member) == 1, F.lit(False))
+    return F.coalesce(F.size(parse_whole(text, STRING_MAP)) == 2, F.lit(False))
+
+
+def parse_whole(text, schema: str) -> Column:
+    """Parse a text as member ``value`` of an object whose last member is ``end``, which is missing if more text follows the value."""
+    return F.from_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}')), schema, {"allowSingleQuotes": "false"})
 
 
 def is_json_object(text) -> Column:
@@ -114,6 +117,20 @@ def as_json_text(raw) -> Column:
     return F.when(c.isNull(), F.lit(None)).when(keep, c).otherwise(quote_json_string(c))
 
 
+def member_text(text, key: str) -> Column:
+    """JSON text of an object's member ``key``; NULL when it is missing or null.
+
+    A string stays a string, also when it reads like another JSON value.
+    """
+    raw = as_object_map(text).getItem(key)
+    typed = lambda kind: F.from_json(_col(text), f"struct<`{key}`:{kind}>").getField(key)
+    return (
+        F.when(first_char(raw) == "{", F.when(typed("struct<`-`:int>").isNotNull(), raw).otherwise(quote_json_string(raw)))
+        .when(first_char(raw) == "[", F.when(typed("array<string>").isNotNull(), raw).otherwise(quote_json_string(raw)))
+        .otherwise(F.nullif(F.to_json(typed("variant")), F.lit("null")))
+    )
+
+
 def canonical_json(text) -> Column:
     """Canonical text of a JSON value, for comparing parsed JSON.
 

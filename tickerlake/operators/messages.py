@@ -32,26 +32,23 @@ def classify_topic_records(topic: DataFrame) -> DataFrame:
 
     ``reason`` is NULL for a landable record, else the first rule it breaks:
     not a JSON object, no string category, a category that is not a label,
-    or a label of an unknown dataset. Only the top-level keys and the category
-    value are parsed; payloads are skipped, not materialised.
+    or a label of an unknown dataset. Payloads are checked and skipped, not
+    materialised.
 
     The rules are generated from the parsed head of a message, so that filters
     and columns that use them never parse the message again.
     """
-    head = F.struct(
-        F.json_object_keys("value").isNotNull().alias("is_object"),
-        F.from_json("value", "struct<category:variant>").getField("category").alias("category"),
-    )
+    head = J.parse_whole("value", "struct<value:struct<category:variant>,end:int>")
     return topic.select("*", F.inline(F.transform(F.array(head), _judge_head)))
 
 
 def _judge_head(head: Column) -> Column:
-    label = head.getField("category")
+    label = head.getField("value").getField("category")
     category = F.when(F.schema_of_variant(label) == "STRING", F.variant_get(label, "$", "string"))
     dataset = F.regexp_extract(category, LABEL_PATTERN, 1)
     chunk_no = F.regexp_extract(category, LABEL_PATTERN, 2).try_cast("int")
     reason = (
-        F.when(~head.getField("is_object"), F.lit(REJECT_NOT_JSON))
+        F.when(head.getField("value").isNull() | head.getField("end").isNull(), F.lit(REJECT_NOT_JSON))
         .when(category.isNull(), F.lit(REJECT_NO_CATEGORY))
         .when(~category.rlike(LABEL_PATTERN) | chunk_no.isNull(), F.lit(REJECT_BAD_LABEL))
         .when(~dataset.isin(*DATASETS), F.lit(REJECT_UNKNOWN_DATASET))
@@ -85,15 +82,27 @@ def topic_rejects(topic: DataFrame) -> DataFrame:
     )
 
 
+TEXT_LIKE_JSON = r'"\s*[\[{]'
+"""What a message holds if one of its strings reads like an object or array."""
+
+
 def _last_occurrence_entries(value: Column) -> Column:
-    """Entries ``(key, raw)`` of a message object, keeping the last of repeated keys.
+    """Entries ``(key, payload)`` of a message object, keeping the last of repeated keys.
 
     Entries are tagged with their position, sorted by (key, position) and an
     entry survives when the next sorted entry has another key. This stays
     inside one row, so no shuffle is needed to resolve repeated keys.
+
+    Payloads are objects as a rule, whose text is taken as it is. A message with
+    other payloads, or with a string that may read like one, is parsed again with types.
     """
     entries = F.map_entries(J.as_object_map(value))
-    tagged = F.transform(entries, lambda e, i: F.struct(e["key"].alias("key"), i.alias("pos"), e["value"].alias("raw")))
+    plain = F.forall(entries, lambda e: (e["key"] == "category") | (J.first_char(e["value"]) == "{")) & ~value.rlike(TEXT_LIKE_JSON)
+    texts = F.transform(entries, lambda e: e["value"])
+    typed = F.transform(F.map_values(F.from_json(value, "map<string,variant>")), lambda v: F.nullif(F.to_json(v), F.lit("null")))
+    payloads = F.when(plain, texts).otherwise(F.coalesce(typed, F.transform(texts, J.as_json_text)))
+    tagged = F.transform(F.arrays_zip(F.transform(entries, lambda e: e["key"]).alias("key"), payloads.alias("payload")),
+                         lambda e, i: F.struct(e["key"].alias("key"), i.alias("pos"), e["payload"].alias("payload")))
     return F.array_sort(tagged)
 
 
@@ -116,7 +125,7 @@ def unpack_entries(messages: DataFrame, *carry: str) -> DataFrame:
     return kept.filter(F.col("_e.key") != "category").select(
         *carry,
         F.col("_e.key").alias("symbol"),
-        J.as_json_text(F.col("_e.raw")).alias("payload"),
+        F.col("_e.payload").alias("payload"),
     )
 
 

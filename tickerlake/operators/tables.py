@@ -40,14 +40,13 @@ LISTING_FIELDS = "struct<" + ",".join(f"{n}:string" for n, _ in LISTING_COLUMNS
 
 def metrics_text(payload="payload"):
     """The ``metrics`` member of a ``{symbol, metrics}`` payload as JSON text (NULL when absent)."""
-    return J.as_object_map(F.col(payload) if isinstance(payload, str) else payload).getItem("metrics")
+    return J.member_text(payload, "metrics")
 
 
 def with_metrics_shape(records: DataFrame) -> DataFrame:
     """Add ``metrics`` (JSON text), ``metrics_kind`` and ``metrics_size`` (entries of an object)."""
-    m = metrics_text()
     return (
-        records.withColumn("metrics", J.as_json_text(m))
+        records.withColumn("metrics", metrics_text())
         .withColumn("metrics_kind", J.json_kind(F.col("metrics")))
         .withColumn(
             "metrics_size",

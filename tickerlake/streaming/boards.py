@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickerlake.functions import json as J
 from tickerlake.functions.dates import minute_utc
 from tickerlake.operators.messages import unpack_entries
-from tickerlake.operators.tables import QUOTE_FIELDS
+from tickerlake.operators.tables import QUOTE_FIELDS, metrics_text
 from tickerlake.sources.versions import replace_stored
 from tickerlake.streaming.landing import RAW_SCHEMA, LandingZone
 
@@ -41,7 +41,7 @@ def latest_quote_board(landed: DataFrame) -> DataFrame:
     """
     prices = landed.filter(F.col("dataset") == "price")
     entries = unpack_entries(prices, "partition", "offset", "timestamp")
-    metrics = J.as_object_map("payload").getItem("metrics")
+    metrics = metrics_text()
     quote = J.parse(metrics, QUOTE_FIELDS)
     usable = entries.filter(F.size(J.as_object_map(metrics)) > 0).select(
         "symbol", "partition", "offset", "timestamp",
