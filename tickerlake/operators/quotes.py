@@ -46,18 +46,19 @@ def latest_quote_per_symbol(api: DataFrame) -> DataFrame:
     )
 
 
+def distinct_quotes(api: DataFrame) -> DataFrame:
+    """One price ``c`` per symbol and quote time ``t``: that of the copy received last (ties larger response_id)."""
+    quotes = polled_quotes(api).filter(F.col("c").isNotNull())
+    return quotes.groupBy("symbol", "t").agg(F.max_by("c", F.struct("received_at", "response_id")).alias("c"))
+
+
 def daily_quote_bars(api: DataFrame) -> DataFrame:
     """Daily open, high, low, close per symbol from polled quotes with a numeric ``c``.
 
-    A re-polled quote (same symbol and ``t``) counts once, the copy received
-    last (ties larger response_id). The day is the UTC date of ``t``.
+    A re-polled quote (same symbol and ``t``) counts once. The day is the UTC date of ``t``.
     """
-    quotes = polled_quotes(api).filter(F.col("c").isNotNull())
-    distinct_t = quotes.groupBy("symbol", "t").agg(
-        F.max_by("c", F.struct("received_at", "response_id")).alias("c")
-    )
     return (
-        distinct_t.withColumn("day", utc_day_of_epoch("t"))
+        distinct_quotes(api).withColumn("day", utc_day_of_epoch("t"))
         .groupBy("symbol", "day")
         .agg(
             F.min_by("c", "t").alias("open"),
