@@ -1,5 +1,7 @@
 """Jobs against their DuckDB reference SQL on the shared tables and on the odd-rows copy."""
 
+from datetime import datetime
+
 import duckdb
 import pytest
 
@@ -12,12 +14,17 @@ CASES = {
     "fetch_error_rates": (answer_jobs.fetch_error_rates, answer_jobs.FETCH_ERROR_RATES_SQL),
     "daily_quote_bars": (answer_jobs.daily_quote_bars, answer_jobs.DAILY_QUOTE_BARS_SQL),
     "quote_daily_returns": (answer_jobs.quote_daily_returns, answer_jobs.QUOTE_DAILY_RETURNS_SQL),
+    "valuation_history": (answer_jobs.valuation_history, answer_jobs.VALUATION_HISTORY_SQL),
+    "retry_plan": (answer_jobs.retry_plan, answer_jobs.RETRY_PLAN_SQL),
+    "financial_revisions": (answer_jobs.financial_revisions, answer_jobs.FINANCIAL_REVISIONS_SQL),
     "dim_date": (feed_tables.dim_date, feed_tables.DIM_DATE_SQL),
 }
 TABLES = ("watchlist", "api_responses", "topic_log", "exchanges", "metric_catalog")
 
 
 def _norm(v):
+    if isinstance(v, datetime):
+        return v.timestamp()
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, list):

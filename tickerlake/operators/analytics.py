@@ -91,3 +91,30 @@ def quarterly_yoy_growth(financials: DataFrame, metrics: Sequence[str] = ("eps",
         v, p = F.col(f"{m}_v"), F.col(f"prev_{m}")
         out += [v.alias(f"{m}_v"), p.alias(f"prev_{m}"), F.when(p != 0, (v - p) / F.abs(p)).alias(f"{m}_yoy")]
     return joined.select("symbol", "period", *out)
+
+
+def star_quarter_report(quarterly: DataFrame, yearly: DataFrame, quotes: DataFrame, articles: DataFrame,
+                        profiles: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Fundamentals, quotes and news side by side per company and calendar quarter.
+
+    Each fact is first reduced to one row per company and quarter, so facts never multiply each other and every
+    count adds up to its fact's rows. Rows with no day in the calendar share one with year and quarter NULL. Annual EPS
+    is shown in each quarter of its year.
+    """
+    key = ("symbol", "year", "quarter")
+    facts = {"n_quarterly": (quarterly, "period", "eps_v"), "n_yearly": (yearly, "period", "annual_eps_v"),
+             "n_quotes": (quotes, "t", "c"), "n_articles": (articles, "datetime", None)}
+    parts = []
+    for count, (fact, day, value) in facts.items():
+        values = [F.max("eps_v" if value == "annual_eps_v" else value).alias(value)] if value else []
+        parts.append(with_calendar(fact, day, calendar).groupBy(*key).agg(F.count("*").alias(count), *values))
+    both = parts[0]
+    for part in parts[1:]:
+        both = both.unionByName(part, allowMissingColumns=True)
+    rows = both.groupBy(*key).agg(*[F.max(c).alias(c) for c in ("eps_v", "annual_eps_v", "c")],
+                                  *[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in facts])
+    dated = lambda value: F.when(F.col("year").isNotNull(), value)
+    annual = F.max("annual_eps_v").over(Window.partitionBy("symbol", "year"))
+    rows = rows.withColumns({"annual_eps_v": dated(annual), "eps_v": dated(F.col("eps_v"))})
+    return rows.join(profiles.select("symbol", "name", "industry"), "symbol", "left").select(
+        *key, "name", "industry", "eps_v", "annual_eps_v", "c", *facts)

@@ -17,7 +17,7 @@ from pyspark.sql.window import Window
 
 from tickerlake.functions import json as J
 from tickerlake.functions.dates import parse_iso_date
-from tickerlake.operators.series import QUARTERLY, series_by_metric
+from tickerlake.operators.series import ANNUAL, QUARTERLY, series_by_metric
 from tickerlake.operators.tables import PROFILE_FIELDS
 
 COMPANY_TEXT = ("country", "currency", "estimateCurrency", "exchange", "industry", "logo", "name", "phone", "ticker", "weburl")
@@ -140,3 +140,26 @@ def financials_wide(cells: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return cells.groupBy("symbol", F.col("quarter").alias("period")).agg(
         *[F.max(F.when(F.col("metric") == m, F.col("best.v"))).alias(f"{m}_v") for m in metrics]
     )
+
+
+def financial_revisions(api: DataFrame) -> DataFrame:
+    """Every reported figure that a later fundamentals answer changed, with its old and new value.
+
+    A figure is one metric of a symbol in one quarterly or annual period. Answers are ordered by received_at, then
+    response_id, and each is compared with the latest one before it that reports the figure. If an answer repeats a
+    figure, its largest value counts. First reports and unchanged repeats give no rows, a return to an older value does.
+
+    Reports are shuffled once, by symbol, metric and period, which spreads a symbol that is asked for often.
+    """
+    answers = api.where("dataset = 'basic_financial' and status = 200").where(J.is_json_object("body"))
+    series = F.explode(F.map_from_arrays(F.array(F.lit(QUARTERLY), F.lit(ANNUAL)), F.array(
+        series_by_metric(F.col("body"), QUARTERLY), series_by_metric(F.col("body"), ANNUAL)))).alias("freq", "metrics")
+    metrics = answers.select("symbol", "received_at", "response_id", series).select(
+        "symbol", "received_at", "response_id", "freq", F.explode("metrics").alias("metric", "reports"))
+    figure = ("symbol", "freq", "metric", "period")
+    reports = metrics.select("symbol", "received_at", "response_id", "freq", "metric", F.inline("reports")).withColumn(
+        "period", parse_iso_date("period")).where("period is not null and v is not null").repartition(*figure)
+    values = reports.groupBy(*figure, "received_at", "response_id").agg(F.max("v").alias("new_v"))
+    earlier = F.lag("new_v").over(Window.partitionBy(*figure).orderBy("received_at", "response_id"))
+    return values.withColumn("old_v", earlier).where("old_v <> new_v").select(
+        *figure, "response_id", F.col("received_at").alias("revised_at"), "old_v", "new_v")

@@ -166,3 +166,17 @@ def response_latency_quantiles(api: DataFrame, accuracy: int = 10_000) -> DataFr
         F.col("q")[0].alias("p50_ms"), F.col("q")[1].alias("p90_ms"), F.col("q")[2].alias("p99_ms"),
         "max_ms",
     )
+
+
+def retry_plan(api: DataFrame) -> DataFrame:
+    """Requests of each run that never got a usable answer, as they were sent last.
+
+    A request is a run, dataset and symbol (NULL for the listing). Any usable answer of the run, early or late,
+    settles it. ``params`` stay verbatim, so news is asked for with its first date range.
+    """
+    calls = with_outcome(api).select(
+        "run_id", "dataset", "symbol", "response_id", "requested_at", "endpoint", "params", "status", (F.col("outcome") == OK).alias("usable"))
+    last = F.max_by(F.struct("endpoint", "params", "status"), F.struct("requested_at", "response_id"))
+    return calls.groupBy("run_id", "dataset", "symbol").agg(
+        F.max("usable").alias("usable"), last.alias("last"), F.count_distinct("response_id").alias("attempts")
+    ).where("not usable").select("run_id", "dataset", "symbol", "last.endpoint", "last.params", F.col("last.status").alias("last_status"), "attempts")

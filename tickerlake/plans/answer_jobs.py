@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.catalog import metric_names
 from tickerlake.operators import audits as A
+from tickerlake.operators import backtests as B
 from tickerlake.operators import graph as G
 from tickerlake.operators import history as H
 from tickerlake.operators import news as N
@@ -140,6 +141,26 @@ def comention_rank(spark: SparkSession, base: str) -> DataFrame:
     return G.pagerank(G.comention_edges(_news_items(spark, base)))
 
 
+def financial_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Reported figures that a later fundamentals answer changed."""
+    return H.financial_revisions(_api(spark, base, "response_id", "dataset", "symbol", "status", "received_at", "body"))
+
+
+def retry_plan(spark: SparkSession, base: str) -> DataFrame:
+    """The calls that complete each fetch run."""
+    return R.retry_plan(_api(spark, base))
+
+
+def valuation_history(spark: SparkSession, base: str) -> DataFrame:
+    """Each symbol's daily close valued with the fundamentals known by that day."""
+    api = _api(spark, base)
+    return B.valuation_history(Q.daily_quote_bars(api), B.fundamentals_answers(api))
+
+
+def news_price_moves(spark: SparkSession, base: str) -> DataFrame:
+    """The move from the last quote before each article to the first one after it."""
+    return B.news_price_moves(_news_items(spark, base), Q.distinct_quotes(_api(spark, base)))
+
 
 # Reference SQL (DuckDB, over the same tables registered as views) that states
 # what some of these jobs return; tests compare each job with its statement.
@@ -205,3 +226,54 @@ SELECT symbol, day, close,
        CASE WHEN lag(close) OVER w <> 0 THEN close / lag(close) OVER w - 1 END AS ret
 FROM bars WINDOW w AS (PARTITION BY symbol ORDER BY day)
 """
+
+VALUATION_HISTORY_SQL = """
+WITH bars AS (""" + DAILY_QUOTE_BARS_SQL + """),
+answers AS (
+  SELECT DISTINCT response_id, symbol, received_at, CAST(timezone('UTC', received_at) AS DATE) AS known_day,
+    json_extract(body, '$.metric') AS m
+  FROM api_responses
+  WHERE dataset = 'basic_financial' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_type(body, '$.metric') = 'OBJECT' AND len(json_keys(body, '$.metric')) > 0),
+facts AS (
+  SELECT response_id, symbol, received_at, known_day,
+    CASE WHEN json_type(m, '$.epsTTM') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(m->'$.epsTTM' AS DOUBLE) END AS e,
+    CASE WHEN json_type(m, '$.bookValuePerShareQuarterly') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+      THEN CAST(m->'$.bookValuePerShareQuarterly' AS DOUBLE) END AS b,
+    CASE WHEN json_type(m, '$.revenuePerShareTTM') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(m->'$.revenuePerShareTTM' AS DOUBLE) END AS r
+  FROM answers),
+matched AS (
+  SELECT bars.symbol, day, close, f.*,
+    row_number() OVER (PARTITION BY bars.symbol, day ORDER BY epoch_us(received_at) DESC NULLS LAST, response_id DESC) AS place
+  FROM bars LEFT JOIN (SELECT * RENAME (symbol AS of) FROM facts) f ON f.of = bars.symbol AND known_day <= day)
+SELECT symbol, day, close, response_id, received_at AS known_at, e AS epsTTM, b AS bookValuePerShareQuarterly, r AS revenuePerShareTTM,
+  close / nullif(e, 0) AS pe, close / nullif(b, 0) AS pb, close / nullif(r, 0) AS ps
+FROM matched WHERE place = 1
+"""
+
+RETRY_PLAN_SQL = """
+WITH c AS (SELECT DISTINCT run_id, dataset, symbol, response_id, requested_at, endpoint, params, status,
+    coalesce(status = 200 AND json_valid(body), false) AS usable FROM api_responses)
+SELECT run_id, dataset, symbol, arg_max(endpoint, (epoch_us(requested_at), response_id)) AS endpoint,
+  arg_max(params, (epoch_us(requested_at), response_id)) AS params, arg_max(status, (epoch_us(requested_at), response_id)) AS last_status,
+  count(*) AS attempts
+FROM c GROUP BY ALL HAVING NOT bool_or(usable)
+"""
+
+FINANCIAL_REVISIONS_SQL = """
+WITH a AS (
+  SELECT DISTINCT response_id, symbol, received_at, body FROM api_responses
+  WHERE dataset = 'basic_financial' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'),
+s AS (SELECT response_id, symbol, received_at, freq, json_extract(body, '$.series.' || freq) AS m
+  FROM a, (VALUES ('quarterly'), ('annual')) f(freq)),
+k AS (SELECT * EXCLUDE m, unnest(json_keys(m)) AS metric, m FROM s WHERE json_type(m) = 'OBJECT'),
+e AS (SELECT response_id, symbol, received_at, freq, metric, unnest(CAST(json_extract(m, '$."' || metric || '"') AS JSON[])) AS x
+  FROM k WHERE json_type(m, '$."' || metric || '"') = 'ARRAY'),
+r AS (
+  SELECT symbol, freq, metric, try_strptime(x->>'$.period', '%Y-%m-%d')::DATE AS period, response_id, received_at, max(CAST(x->'$.v' AS DOUBLE)) AS v
+  FROM e WHERE json_type(x, '$.v') IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND json_type(x, '$.period') = 'VARCHAR'
+  GROUP BY ALL),
+l AS (SELECT *, lag(v) OVER (PARTITION BY symbol, freq, metric, period ORDER BY epoch_us(received_at), response_id) AS old_v
+  FROM r WHERE period IS NOT NULL)
+SELECT symbol, freq, metric, period, response_id, received_at AS revised_at, old_v, v AS new_v FROM l WHERE old_v <> v
+"""

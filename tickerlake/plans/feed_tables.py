@@ -233,6 +233,13 @@ def star_metrics_company(spark: SparkSession, base: str) -> DataFrame:
     return AN.star_metrics_company(basic_metrics(spark, base), company_profiles(spark, base))
 
 
+def star_quarter_report(spark: SparkSession, base: str) -> DataFrame:
+    """Fundamentals, quotes and news per company and calendar quarter, from records parsed once."""
+    t = market_tables(spark, base, current(spark, base).checkpoint())
+    return AN.star_quarter_report(t["quarterly_financials"], t["yearly_financials"], t["price_quotes"], t["news_articles"],
+                                  t["company_profiles"], t["dim_date"])
+
+
 def fk_checks(tables: dict[str, DataFrame]):
     """The five declared foreign keys of the published tables as audit checks."""
     cal = tables["dim_date"]
