@@ -6,6 +6,8 @@ from datetime import datetime
 import pytest
 from made_up_feed import answer, feed
 
+from tickerlake.operators.analytics import star_quarter_report
+from tickerlake.operators.tables import dim_date
 from tickerlake.plans import answer_jobs, feed_tables, stream_jobs
 from tickerlake.sources.tables import METRIC_CATALOG, TOPIC_LOG, WATCHLIST, table_path
 
@@ -55,6 +57,36 @@ def test_facts_keep_days_outside_the_calendar(spark, topic):
     assert rows(feed_tables.star_news_calendar(spark, topic), "id", "year") == [(1, None), (2, 2024), (None, None)]
 
 
+def test_a_quarter_shows_all_facts_of_a_company(spark, topic):
+    assert rows(feed_tables.star_quarter_report(spark, topic)) == [
+        ("A", 2024, 1, "Firm", None, 2.0, None, None, 1, 0, 0, 1),
+        ("A", None, None, "Firm", None, None, None, 1.0, 1, 0, 1, 2),
+        ("B", 2024, 1, None, None, None, None, 2.0, 0, 0, 1, 0)]
+
+
+def test_annual_eps_is_shown_in_each_quarter_of_its_year(spark):
+    day = lambda text: spark.sql(f"select 'A' as symbol, date'{text}' as day")
+    quarterly = day("2024-07-01").selectExpr("symbol", "day as period", "1.5D as eps_v")
+    yearly = day("2024-01-01").selectExpr("symbol", "day as period", "6.0D as eps_v")
+    quotes, articles = day("2024-08-02").selectExpr("symbol", "day as t", "3.0D as c"), day("2023-08-02").selectExpr("symbol", "day as datetime")
+    profiles = spark.sql("select 'A' as symbol, 'Firm' as name, 'Shops' as industry")
+    assert rows(star_quarter_report(quarterly, yearly, quotes, articles, profiles, dim_date(spark))) == [
+        ("A", 2023, 3, "Firm", "Shops", None, None, None, 0, 0, 0, 1), ("A", 2024, 1, "Firm", "Shops", None, 6.0, None, 0, 1, 0, 0),
+        ("A", 2024, 3, "Firm", "Shops", 1.5, 6.0, 3.0, 1, 0, 1, 0)]
+
+
+def test_price_moves_around_articles(spark, scratch):
+    quote = lambda number, c, t: answer(number, "price", "A", {"c": c, "t": t})
+    article = lambda i, t: {"id": i, "datetime": t}
+    feed(spark, scratch, [
+        quote(1, 10.0, 100), quote(2, 12.0, 200), quote(3, 11.0, 200), quote(4, 22.0, IN_2024), answer(5, "price", "B", {"c": 1, "t": 150}),
+        answer(6, "news", "A", [article(1, 99), article(2, 100), article(3, 5000), article(4, IN_2024), article(5, None), article(6, 7)]),
+        answer(7, "news", "C", [article(1, 150)]), answer(8, "news", "A", [article(6, 150)])])
+    got = [(r.symbol, r.id, r.before_c, r.after_c, r.move) for r in answer_jobs.news_price_moves(spark, scratch).collect()]
+    assert sorted(got) == [("A", 1, None, 10.0, None), ("A", 2, 10.0, 11.0, 11 / 10 - 1), ("A", 3, 11.0, 22.0, 1.0), ("A", 4, 22.0, None, None),
+                           ("A", 5, None, None, None), ("A", 6, 10.0, 11.0, 11 / 10 - 1), ("C", 1, None, None, None)]
+
+
 def test_boards_keep_the_newest_quote_and_count_late_messages(spark, topic):
     assert rows(stream_jobs.stream_latest_quotes(spark, topic), "symbol", "c", "offset") == [("A", 7.0, 4), ("B", 2.0, 0)]
     counts = stream_jobs.stream_message_counts(spark, topic).collect()

@@ -185,25 +185,35 @@ def record_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def market_tables(spark: SparkSession, base: str, current: DataFrame) -> dict[str, DataFrame]:
     """The eight published tables derived from one current-record table."""
+    return record_tables(spark, base, current) | {"dim_date": TB.dim_date(spark)}
+
+
+def record_tables(spark: SparkSession, base: str, current: DataFrame, owner: str | None = None) -> dict[str, DataFrame]:
+    """The seven tables that come from current records.
+
+    If the records have a column ``owner``, such as their fetch run, each owner gets tables of its own: the tables'
+    operators take the symbol as an opaque key, so owner and symbol go through them as one key.
+    """
     catalog = T.metric_catalog(spark, base)
     watched = M.restrict_to_watchlist(current.filter(F.col("dataset").isin(*PER_SYMBOL_DATASETS)), T.watchlist(spark, base))
 
     def of(ds: str) -> DataFrame:
-        return watched.filter(F.col("dataset") == ds)
+        records = (current if ds == "stock_info" else watched).filter(F.col("dataset") == ds)
+        return records.withColumn("symbol", F.struct(owner, "symbol")) if owner else records
 
     long = S.series_long(of("basic_financial"))
-    q_metrics = [m.name for m in declared_metrics(catalog, S.QUARTERLY)]
-    a_metrics = [m.name for m in declared_metrics(catalog, S.ANNUAL)]
-    return {
-        "quarterly_financials": S.align_periods(long.filter(F.col("freq") == S.QUARTERLY), q_metrics, "quarter"),
-        "yearly_financials": S.align_periods(long.filter(F.col("freq") == S.ANNUAL), a_metrics, "year"),
+    tables = {
+        "quarterly_financials": S.align_periods(long.filter(F.col("freq") == S.QUARTERLY), metric_names(catalog, S.QUARTERLY), "quarter"),
+        "yearly_financials": S.align_periods(long.filter(F.col("freq") == S.ANNUAL), metric_names(catalog, S.ANNUAL), "year"),
         "basic_metrics": TB.basic_metrics(of("basic_financial"), declared_metrics(catalog, "snapshot")),
         "company_profiles": TB.company_profiles(of("company_info")),
         "news_articles": TB.news_articles(of("news")),
         "price_quotes": TB.price_quotes(of("price")),
-        "stock_listing": TB.stock_listing(current.filter(F.col("dataset") == "stock_info")),
-        "dim_date": TB.dim_date(spark),
+        "stock_listing": TB.stock_listing(of("stock_info")),
     }
+    if not owner:
+        return tables
+    return {name: df.select("symbol.*", *[F.col(f"`{c}`") for c in df.columns if c != "symbol"]) for name, df in tables.items()}
 
 
 # Star schema and analytics -------------------------------------------------

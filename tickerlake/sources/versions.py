@@ -4,11 +4,15 @@ Each write fills a new folder below ``versions/`` and then appends a pointer
 to it, so a reader sees the table before or after a write, never in between,
 and a write that fails part-way changes nothing. Older versions stay until
 someone removes them.
+
+``Parts`` does the same for tables that are replaced part by part, such as run
+by run.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -59,3 +63,29 @@ def replace_stored(df: DataFrame, root: str) -> DataFrame:
 def merge_stored(spark: SparkSession, root: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
     """Replace the stored table by ``merge`` of it; ``merge`` gets None when nothing is stored yet."""
     return replace_stored(merge(read_current(spark, root)), root)
+
+
+@dataclass(frozen=True)
+class Parts:
+    """Tables below ``root`` whose rows belong to parts, told apart by the column ``part`` of type bigint.
+
+    A write replaces the parts that it names in all tables at once, also those that have no rows any more, and
+    leaves other parts alone. Their rows become visible when ``publish`` has listed the parts with their version.
+    """
+
+    root: str
+    part: str
+
+    def write(self, df: DataFrame, table: str, version: str) -> None:
+        """Store rows of a version that nobody sees yet."""
+        df.write.parquet(f"{self.root}/{table}/version={version}")
+
+    def publish(self, parts: DataFrame, version: str) -> None:
+        """Make ``version`` the current one of all ``parts`` (rows of the part column)."""
+        parts.select(F.col(self.part).cast("bigint")).distinct().withColumn("version", F.lit(version)).write.mode("append").parquet(f"{self.root}/current")
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        """The current rows of all parts."""
+        current = spark.read.parquet(f"{self.root}/current").groupBy(self.part).agg(F.max("version").alias("version"))
+        rows = spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{table}")
+        return rows.join(current, [self.part, "version"], "left_semi").drop("version")
