@@ -2,6 +2,7 @@
 
 import random
 
+from tickerlake.llm import substring_dedup
 from tickerlake.llm.substring_dedup import WINDOW, remove_repeats
 
 
@@ -37,6 +38,13 @@ def test_equals_brute_force(spark):
     assert got == brute_force(rows)
 
 
+def test_windows_meet_across_slices_and_parts_of_buckets(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "PIECE_BYTES", 1000)
+    monkeypatch.setattr(substring_dedup, "BATCH_BYTES", 1000)
+    monkeypatch.setattr(substring_dedup, "MOST_WINDOWS", 300)
+    test_equals_brute_force(spark)
+
+
 def test_repeated_rows_and_empty_table(spark):
     text = " ".join(map(str, range(50)))
     df = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")

@@ -27,9 +27,11 @@ from tickerlake.llm.word_arrays import split_words, text_slices, window_hashes,
 WINDOW = 20
 RUN = 4
 PIECE_BYTES = 2 << 20
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 1 << 19
+MOST_WINDOWS = 1 << 19
 FREQUENT_SHARE = 1 / 20_000
 NULL_ID = np.iinfo(np.int64).max
+NO_WINDOWS = np.zeros((4, 0), np.int64)
 _SECOND_BASE = 0xD6E8FEB86659FD93
 
 _BLOCK_SCHEMA = "bucket int, text binary, n_bytes int, doc_id array<bigint>, start array<int>, n_windows array<int>"
@@ -93,7 +95,8 @@ def _pack(texts: pa.Array, ids: np.ndarray, frequent: np.ndarray, buckets: int)
         repeats = repeats[apart]
         yield int(starts[0]) % buckets, None, 0, docs[repeats], at[repeats], counts[repeats]
     kept = order[~again]
-    bucket = ((least[kept] ^ (least[kept] >> np.uint64(31))) % np.uint64(buckets)).astype(np.int64)
+    minimiser = least[starts[kept]]
+    bucket = ((minimiser ^ (minimiser >> np.uint64(31))) % np.uint64(buckets)).astype(np.int64)
     kept = kept[np.lexsort((kept, bucket))]
     bucket = np.sort(bucket)
     data = words.data.tobytes()
@@ -105,24 +108,25 @@ def _pack(texts: pa.Array, ids: np.ndarray, frequent: np.ndarray, buckets: int)
         yield int(bucket[a]), pa.compress(text, "zstd", asbytes=True), len(text), docs[mine], at[mine], counts[mine]
 
 
-def _repeats(blocks: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-    """Document and start of each window in some whole buckets that occurs earlier."""
+def _windows(blocks: list[dict]) -> np.ndarray:
+    """All windows of some packed strings, as rows of two hashes, document and start."""
     text = b" ".join(pa.decompress(x["text"], x["n_bytes"], "zstd", asbytes=True) for x in blocks)
     hashes = split_words(pa.array([text], pa.large_binary()).view(pa.large_string())).hashes
     docs, at, counts = (np.concatenate([x[k] for x in blocks]).astype(np.int64) for k in ("doc_id", "start", "n_windows"))
-    begins = np.cumsum(counts + WINDOW - 1) - (counts + WINDOW - 1)
-    order = np.lexsort((at, docs))
-    docs, at, counts, begins = docs[order], at[order], counts[order], begins[order]
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    where = np.repeat(begins, counts) + step
-    docs, at = np.repeat(docs, counts), np.repeat(at, counts) + step
-    one, two = window_hashes(hashes, WINDOW)[where], window_hashes(hashes, WINDOW, _SECOND_BASE)[where]
-    order = np.argsort(one, kind="stable")
-    again = np.r_[False, (one[order][1:] == one[order][:-1]) & (two[order][1:] == two[order][:-1])]
-    head = np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))
-    again &= (docs[order] != docs[order[head]]) | (at[order] != at[order[head]])
-    found = np.sort(order[again])
-    return docs[found], at[found]
+    where = np.repeat(np.cumsum(counts + WINDOW - 1) - (counts + WINDOW - 1), counts) + step
+    one, two = (window_hashes(hashes, WINDOW, *base)[where].view(np.int64) for base in ((), (_SECOND_BASE,)))
+    return np.stack([one, two, np.repeat(docs, counts), np.repeat(at, counts) + step])
+
+
+def _repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first occurrence of each window, and document and start of all others."""
+    one, two, docs, at = windows = windows[:, np.lexsort((windows[3], windows[2], windows[0]))]
+    again = np.r_[False, (one[1:] == one[:-1]) & (two[1:] == two[:-1])]
+    head = np.maximum.accumulate(np.where(again, 0, np.arange(len(one))))
+    elsewhere = again & ((docs != docs[head]) | (at != at[head]))
+    found = windows[2:, elsewhere]
+    return windows[:, ~again], found[:, np.lexsort((found[1], found[0]))]
 
 
 def _ranges(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.RecordBatch:
@@ -131,6 +135,14 @@ def _ranges(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Recor
         ["doc_id", "start", "stop"])
 
 
+def _joined(docs: np.ndarray, at: np.ndarray) -> pa.RecordBatch:
+    """Word ranges of windows, sorted by document and start; neighbours become one range."""
+    new, last = np.ones(len(docs), bool), np.ones(len(docs), bool)
+    new[1:] = (docs[1:] != docs[:-1]) | (at[1:] != at[:-1] + 1)
+    last[:-1] = new[1:]
+    return _ranges(docs[new], at[new], at[last] + WINDOW)
+
+
 def repeated_ranges(documents: DataFrame) -> DataFrame:
     """Word ranges (doc_id, start, stop) of ``documents`` covered by windows that start earlier elsewhere.
 
@@ -154,28 +166,29 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                         ["bucket", "text", "n_bytes", "doc_id", "start", "n_windows"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[dict] = []
+        # A bucket is searched in parts. Only the first occurrence of each window is kept from part to part.
+        held, n_bytes, windows, most = [], 0, NO_WINDOWS, MOST_WINDOWS
+        for row in rows(batches):
+            if row["text"] is None:
+                yield _ranges(row["doc_id"], row["start"], row["start"] + row["n_windows"] + WINDOW - 1)
+                continue
+            ends = bool(held) and held[-1]["bucket"] != row["bucket"]
+            if ends or n_bytes > BATCH_BYTES:
+                windows, held, n_bytes = np.concatenate([windows, _windows(held)], axis=1), [], 0
+                if ends or windows.shape[1] > most:
+                    first, found = _repeats(windows)
+                    yield _joined(*found)
+                    windows, most = NO_WINDOWS if ends else first, max(MOST_WINDOWS, 2 * first.shape[1])
+            held.append(row)
+            n_bytes += row["n_bytes"]
+        if held:
+            yield _joined(*_repeats(np.concatenate([windows, _windows(held)], axis=1))[1])
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            columns = {k: batch[k] for k in batch.schema.names}
             for i in range(len(batch)):
-                row = {k: columns[k][i].as_py() for k in ("bucket", "text", "n_bytes")}
-                row |= {k: columns[k][i].values.to_numpy() for k in ("doc_id", "start", "n_windows")}
-                if row["text"] is None:
-                    yield _ranges(row["doc_id"], row["start"], row["start"] + row["n_windows"] + WINDOW - 1)
-                    continue
-                if held and held[-1]["bucket"] != row["bucket"] and sum(x["n_bytes"] for x in held) > BATCH_BYTES:
-                    yield from close(held)
-                    held = []
-                held.append(row)
-        if held:
-            yield from close(held)
-
-    def close(blocks: list[dict]) -> Iterator[pa.RecordBatch]:
-        docs, at = _repeats(blocks)
-        if len(docs):
-            new = np.r_[True, (docs[1:] != docs[:-1]) | (at[1:] != at[:-1] + 1)]
-            last = np.r_[new[1:], True]
-            yield _ranges(docs[new], at[new], at[last] + WINDOW)
+                row = {k: batch[k][i].as_py() for k in ("bucket", "text", "n_bytes")}
+                yield row | {k: batch[k][i].values.to_numpy() for k in ("doc_id", "start", "n_windows")}
 
     blocks = texts.mapInArrow(pack, _BLOCK_SCHEMA)
     return blocks.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(find, _RANGE_SCHEMA)
