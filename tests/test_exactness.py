@@ -50,5 +50,7 @@ def test_json_kinds(spark):
 def test_symbols_and_keys(spark):
     df = spark.createDataFrame([(" abc\t",), ("ABC",), (None,), ("x",), ("x",)], "symbol string")
     assert df.select(audits.normalise_symbol("symbol")).distinct().count() == 3
-    assert tuple(audits.key_summary(df, "symbol", "k").first()) == ("k", 5, 3, 1, 1)
-    assert tuple(audits.key_summary(df.limit(0), "symbol", "k").first()) == ("k", 0, 0, 0, 0)
+    counts = audits.key_counts(df, "symbol")
+    assert tuple(audits.key_summary(counts, "k").first()) == ("k", 5, 3, 1, 1)
+    assert {tuple(r) for r in audits.key_faults(counts, "k").collect()} == {("k", None, 1), ("k", df.groupBy("symbol").count().where("count > 1").first()[0], 2)}
+    assert tuple(audits.key_summary(counts.limit(0), "k").first()) == ("k", 0, 0, 0, 0)

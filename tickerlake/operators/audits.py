@@ -110,11 +110,20 @@ def fk_audit(checks: Sequence[tuple[DataFrame, str, DataFrame, str, str]]) -> Da
     return out
 
 
-def key_summary(table: DataFrame, key: str, label: str) -> DataFrame:
-    """One row that sums up a primary key: rows, distinct values, NULLs and values held by several rows."""
-    counts = table.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("rows"))
-    known, total = F.col("_k").isNotNull(), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+def key_counts(table: DataFrame, key: str) -> DataFrame:
+    """Rows of each value of a primary key, NULL included: ``value, rows``."""
+    return table.groupBy(F.col(key).cast("string").alias("value")).agg(F.count("*").alias("rows"))
+
+
+def key_summary(counts: DataFrame, label: str) -> DataFrame:
+    """One row that sums up the ``key_counts`` of a key: rows, distinct values, NULLs and values held by several rows."""
+    known, total = F.col("value").isNotNull(), lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
     return counts.agg(
         total("rows").alias("row_count"), F.count_if(known).alias("distinct_keys"),
         total(F.when(~known, F.col("rows"))).alias("null_rows"), F.count_if(known & (F.col("rows") > 1)).alias("duplicate_keys"),
     ).select(F.lit(label).alias("pk"), "*")
+
+
+def key_faults(counts: DataFrame, label: str) -> DataFrame:
+    """Values that break a primary key: NULL, and those held by several rows."""
+    return counts.where("value is null or rows > 1").select(F.lit(label).alias("pk"), "value", "rows")

@@ -272,10 +272,21 @@ def fk_audit(spark: SparkSession, base: str) -> DataFrame:
     return A.fk_audit(fk_checks(tables))
 
 
+def _key_counts(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {"dim_company_info.symbol": A.key_counts(company_profiles(spark, base), "symbol"),
+            "dim_date.date": A.key_counts(dim_date(spark, base), "date")}
+
+
 def pk_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Soundness of the two declared primary keys: one row for each, faulty or not."""
-    companies = A.key_summary(company_profiles(spark, base), "symbol", "dim_company_info.symbol")
-    return companies.unionByName(A.key_summary(dim_date(spark, base), "date", "dim_date.date"))
+    """Soundness of the two declared primary keys: one row for each, faulty or not. ``pk_faults`` lists the faults."""
+    companies, days = (A.key_summary(counts, key) for key, counts in _key_counts(spark, base).items())
+    return companies.unionByName(days)
+
+
+def pk_faults(spark: SparkSession, base: str) -> DataFrame:
+    """Each NULL or repeated value of the two declared primary keys, with its number of rows."""
+    companies, days = (A.key_faults(counts, key) for key, counts in _key_counts(spark, base).items())
+    return companies.unionByName(days)
 
 
 def metric_coverage(spark: SparkSession, base: str) -> DataFrame:

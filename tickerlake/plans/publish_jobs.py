@@ -87,13 +87,14 @@ def published_topic(spark: SparkSession, base: str) -> str:
     return f"{job_folder(spark, 'published-topic', base)}/{T.TOPIC_LOG}.parquet"
 
 
-def collect_and_publish(spark: SparkSession, base: str) -> DataFrame:
+def collect_and_publish(spark: SparkSession, base: str, messages_per_second: float | None = None) -> DataFrame:
     """Pack every fetch run's usable answers into size-bounded, labelled messages and publish them.
 
-    Returns the messages. Rejected records are listed by ``pack_rejects``.
+    ``messages_per_second`` slows publishing down to what readers of the topic can take. Returns the messages.
+    Rejected records are listed by ``pack_rejects``.
     """
     messages = replace_stored(_packed(spark, base)[2], job_folder(spark, "messages", base))
-    publish_to_folder(messages, published_topic(spark, base))
+    publish_to_folder(paced(messages, messages_per_second) if messages_per_second else messages, published_topic(spark, base))
     return messages
 
 
