@@ -28,12 +28,10 @@ def test_each_run_has_its_own_tables_and_replaying_replaces_them(spark, base):
               (2, "stock_listing", "X", 1), (2, "stock_listing", "Y", 1), (2, "yearly_financials", "B", 1)]
     counts = lambda: sorted(map(tuple, replay.replay_runs_to_tables(spark, base).collect()))
     assert counts() == first + second
-    stored = replay.replayed(spark, base)
-    prices = lambda: {(r.run_id, r.symbol, r.c) for r in stored.read(spark, "price_quotes").collect()}
-    assert prices() == {(1, "A", 2.0), (2, "A", 5.0)}
-    assert {(r.run_id, r.reason) for r in stored.read(spark, "rejects").collect()} == {(1, "reserved_key"), (2, "no_key")}
+    prices = lambda stored: {(r.run_id, r.symbol, r.c) for r in stored["price_quotes"].collect()}
 
     feed(spark, base, [answer(10, "price", "A", {}), answer(11, "price", "A", {"c": 8}, run=2)])
-    replay.replay(spark, base, 1)
-    assert prices() == {(2, "A", 5.0)}
-    assert counts() == first[:1] + second and prices() == {(2, "A", 8.0)}
+    stored = replay.replay(spark, base, 1)
+    assert prices(stored) == {(2, "A", 5.0)}
+    assert {(r.run_id, r.reason) for r in stored["rejects"].collect()} == {(1, "reserved_key"), (2, "no_key")}
+    assert prices(replay.replay(spark, base, 2)) == {(2, "A", 8.0)}

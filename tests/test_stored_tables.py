@@ -48,6 +48,22 @@ def test_merging_batches_and_again_equals_the_final_state(spark, base):
     assert results == [{tuple(r) for r in merge(spark, base).collect()} for merge in MERGES]
 
 
+def test_a_merge_writes_only_the_buckets_it_touches(spark, scratch):
+    latest = lambda rows: rows.groupBy("symbol").agg(F.max("c").alias("c"))
+    merge = lambda rows: versions.merge_into_buckets(rows, scratch, ["symbol"], latest)
+    files = lambda: {r[0] for r in versions.read_buckets(spark, scratch, "symbol string, c bigint").select(F.input_file_name()).distinct().collect()}
+    start = spark.range(200).select(F.concat(F.lit("S"), "id").alias("symbol"), F.col("id").alias("c"))
+    merge(start)
+    before = files()
+    merge(spark.createDataFrame([("S7", 900), (None, 5)], "symbol string, c bigint"))
+    assert len(files() - before) == 2 and len(before - files()) <= 2
+    with pytest.raises(Exception, match="made to fail"):
+        versions.merge_into_buckets(start, scratch, ["symbol"], lambda rows: rows.withColumn("c", F.raise_error(F.lit("made to fail")).cast("bigint")))
+    merge(start.limit(0))
+    stored = {tuple(r) for r in versions.read_buckets(spark, scratch, "symbol string, c bigint").collect()}
+    assert stored == {(f"S{i}", 900 if i == 7 else i) for i in range(200)} | {(None, 5)}
+
+
 def test_a_failed_write_keeps_the_stored_table(spark, scratch):
     assert versions.read_current(spark, scratch) is None
     versions.replace_stored(spark.range(3), scratch)

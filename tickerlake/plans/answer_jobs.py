@@ -6,6 +6,8 @@ returns a DataFrame. Readers select only the columns a job needs.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.catalog import metric_names
@@ -18,7 +20,8 @@ from tickerlake.operators import quotes as Q
 from tickerlake.operators import responses as R
 from tickerlake.operators.series import QUARTERLY
 from tickerlake.sources import tables as T
-from tickerlake.sources.versions import merge_stored
+from tickerlake.sources.topic import file_stream
+from tickerlake.sources.versions import merge_into_buckets, read_buckets
 from tickerlake.sources.workspace import job_folder
 
 
@@ -90,17 +93,33 @@ def approx_distinct_articles(spark: SparkSession, base: str) -> DataFrame:
     return N.approx_distinct_articles(_news_items(spark, base))
 
 
+def _merge_new_answers(spark: SparkSession, base: str, table: str, keys: Sequence[str],
+                       parse: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame, DataFrame | None], DataFrame]) -> DataFrame:
+    """Merge the answers recorded since the last call into a stored table, and return the table.
+
+    ``parse`` turns answers into the rows that ``merge`` takes, beside stored rows. A stream keeps track of the files
+    that were merged. Merging one again after a failure changes nothing.
+    """
+    root, answers = job_folder(spark, table, base), _api(spark, base)
+
+    def merge_batch(batch: DataFrame, _: int) -> None:
+        rows = parse(batch)
+        merge_into_buckets(merge(rows, None), root, keys, lambda both: merge(rows.limit(0), both))
+
+    new = file_stream(spark, T.table_path(base, T.API_RESPONSES), answers.schema)
+    new.writeStream.foreachBatch(merge_batch).option("checkpointLocation", f"{root}/_merged").trigger(availableNow=True).start().awaitTermination()
+    return read_buckets(spark, root, merge(parse(answers), None).schema)
+
+
 def news_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the recorded news into the stored news table, one row per symbol and article."""
-    items = _news_items(spark, base)
-    merged = merge_stored(spark, job_folder(spark, "news", base), lambda stored: N.merge_news(items, stored))
+    merged = _merge_new_answers(spark, base, "news", ("symbol", "id"), N.news_items, N.merge_news)
     return merged.select(*N.NEWS_UPSERT_COLUMNS)
 
 
 def upsert_company_dim(spark: SparkSession, base: str) -> DataFrame:
     """Merge every recorded profile into the stored company dimension; the last to arrive wins."""
-    answers = H.profile_answers(_api(spark, base))
-    return merge_stored(spark, job_folder(spark, "companies", base), lambda stored: H.merge_company_dim(answers, stored))
+    return _merge_new_answers(spark, base, "companies", ("symbol",), H.profile_answers, H.merge_company_dim)
 
 
 def profile_history(spark: SparkSession, base: str) -> DataFrame:
@@ -111,8 +130,7 @@ def profile_history(spark: SparkSession, base: str) -> DataFrame:
 def quarterly_financials_history(spark: SparkSession, base: str) -> DataFrame:
     """Merge every fundamentals answer into the stored quarterly financials, later revisions winning."""
     metrics = metric_names(T.metric_catalog(spark, base), QUARTERLY)
-    obs = H.financial_observations(_api(spark, base), metrics)
-    cells = merge_stored(spark, job_folder(spark, "quarters", base), lambda stored: H.merge_financial_cells(obs, stored))
+    cells = _merge_new_answers(spark, base, "quarters", ("symbol", "quarter"), lambda answers: H.financial_observations(answers, metrics), H.merge_financial_cells)
     return H.financials_wide(cells, metrics)
 
 

@@ -22,11 +22,6 @@ from tickerlake.sources.workspace import job_folder
 TABLES = ("quarterly_financials", "yearly_financials", "basic_metrics", "company_profiles", "news_articles", "price_quotes", "stock_listing")
 
 
-def replayed(spark: SparkSession, base: str) -> Parts:
-    """The stored tables of all replayed runs: those in ``TABLES``, ``answers``, ``topic``, ``records`` and ``rejects``."""
-    return Parts(job_folder(spark, "replays", base), "run_id")
-
-
 def to_topic(messages: DataFrame) -> DataFrame:
     """Messages as records of a topic for each run, with a partition for each dataset and the chunk number as offset."""
     return messages.select(
@@ -34,20 +29,21 @@ def to_topic(messages: DataFrame) -> DataFrame:
         F.col("chunk_no").cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"), "value")
 
 
-def replay(spark: SparkSession, base: str, *runs: int) -> Parts:
+def replay(spark: SparkSession, base: str, *runs: int) -> dict[str, DataFrame]:
     """Replay the named runs, or all, and store their tables; other runs stay as they are.
 
-    Readers see a run's old rows until all its new ones are stored. Records that can't be published are listed
+    Returns the stored rows of all runs replayed so far: the tables in ``TABLES``, ``answers``, ``topic``, ``records``
+    and ``rejects``. Readers see a run's old rows until all its new ones are stored. Records that can't be published are listed
     in ``rejects`` with the reason.
     """
-    stored, version = replayed(spark, base), new_version()
+    stored, version, schemas = Parts(job_folder(spark, "replays", base), "run_id"), new_version(), {}
     api = T.api_responses(spark, base)
     if runs:
         api = api.where(F.col("run_id").isin(*runs))
 
     def store(df: DataFrame, table: str) -> DataFrame:
-        stored.write(df, table, version)
-        return spark.read.schema(df.schema).parquet(f"{stored.root}/{table}/version={version}")
+        schemas[table] = df.schema
+        return stored.write(df, table, version)
 
     kept, unnamed = P.keyed_records(store(P.answer_records(api), "answers"))
     messages, too_large = P.pack_messages(kept)
@@ -58,13 +54,13 @@ def replay(spark: SparkSession, base: str, *runs: int) -> Parts:
     for name, table in record_tables(spark, base, records, owner="run_id").items():
         store(table, name)
     stored.publish(spark.createDataFrame([(r,) for r in runs], "run_id bigint") if runs else api.select("run_id"), version)
-    return stored
+    return {table: stored.read(spark, table, schema) for table, schema in schemas.items()}
 
 
 def replay_runs_to_tables(spark: SparkSession, base: str) -> DataFrame:
     """Replay all recorded runs and count the rows of each run, table and symbol."""
     stored = replay(spark, base)
-    counts = [stored.read(spark, name).groupBy("run_id", F.lit(name).alias("table_name"), "symbol").agg(F.count("*").alias("row_count")) for name in TABLES]
+    counts = [stored[name].groupBy("run_id", F.lit(name).alias("table_name"), "symbol").agg(F.count("*").alias("row_count")) for name in TABLES]
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)

@@ -1,4 +1,4 @@
-"""The topic as a streaming source.
+"""The topic, and other tables that only grow, as streaming sources.
 
 Offline, the topic is a folder of Parquet files with the topic's record
 columns; ``maxFilesPerTrigger`` paces delivery the way a broker's
@@ -17,11 +17,16 @@ from tickerlake.sources.tables import TOPIC_SCHEMA
 def topic_file_stream(
     spark: SparkSession, path: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream topic records from ``path``, a Parquet file, a folder of part files or a pattern for such.
+    """Stream topic records from ``path``, a Parquet file, a folder of part files or a pattern for such."""
+    return file_stream(spark, path, TOPIC_SCHEMA, max_files_per_trigger)
+
+
+def file_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows of Parquet files as they are added.
 
     A plain path becomes a pattern that matches only itself, since Spark takes a plain path for a folder.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = path.rstrip("/")

@@ -11,13 +11,14 @@ by run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -60,32 +61,73 @@ def replace_stored(df: DataFrame, root: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(version_path(root, version))
 
 
-def merge_stored(spark: SparkSession, root: str, merge: Callable[[DataFrame | None], DataFrame]) -> DataFrame:
-    """Replace the stored table by ``merge`` of it; ``merge`` gets None when nothing is stored yet."""
-    return replace_stored(merge(read_current(spark, root)), root)
-
-
 @dataclass(frozen=True)
 class Parts:
     """Tables below ``root`` whose rows belong to parts, told apart by the column ``part`` of type bigint.
 
     A write replaces the parts that it names in all tables at once, also those that have no rows any more, and
-    leaves other parts alone. Their rows become visible when ``publish`` has listed the parts with their version.
+    leaves the files of other parts alone. The new rows become visible when ``publish`` has listed the parts with
+    their version, so a write that fails before changes nothing.
     """
 
     root: str
     part: str
 
-    def write(self, df: DataFrame, table: str, version: str) -> None:
-        """Store rows of a version that nobody sees yet."""
-        df.write.parquet(f"{self.root}/{table}/version={version}")
+    def write(self, df: DataFrame, table: str, version: str) -> DataFrame:
+        """Store rows of a version that nobody sees yet, and return them as stored."""
+        path = f"{self.root}/{table}/version={version}"
+        df.hint("rebalance", F.col(self.part)).write.partitionBy(self.part).parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)
 
     def publish(self, parts: DataFrame, version: str) -> None:
         """Make ``version`` the current one of all ``parts`` (rows of the part column)."""
         parts.select(F.col(self.part).cast("bigint")).distinct().withColumn("version", F.lit(version)).write.mode("append").parquet(f"{self.root}/current")
 
-    def read(self, spark: SparkSession, table: str) -> DataFrame:
-        """The current rows of all parts."""
-        current = spark.read.parquet(f"{self.root}/current").groupBy(self.part).agg(F.max("version").alias("version"))
-        rows = spark.read.option("mergeSchema", "true").parquet(f"{self.root}/{table}")
-        return rows.join(current, [self.part, "version"], "left_semi").drop("version")
+    def read(self, spark: SparkSession, table: str, schema, parts: Sequence[int] | None = None) -> DataFrame:
+        """The current rows of all parts, or of some. Only their files are read."""
+        listed = self._listed(spark)
+        if parts is not None:
+            listed = {p: v for p, v in listed.items() if p in parts}
+        if not listed:
+            return spark.createDataFrame([], schema)
+        by_version: dict[str, list[int]] = {}
+        for part, version in listed.items():
+            by_version.setdefault(version, []).append(part)
+        current = reduce(Column.__or__, [(F.col("version") == v) & F.col(self.part).isin(p) for v, p in by_version.items()])
+        stored = spark.createDataFrame([], schema).withColumn("version", F.lit("")).schema
+        return spark.read.schema(stored).parquet(f"{self.root}/{table}").where(current).select(stored.names[:-1])
+
+    def _listed(self, spark: SparkSession) -> dict[int, str]:
+        try:
+            pointers = spark.read.schema(f"{self.part} bigint, version string").parquet(f"{self.root}/current")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+        return {r[0]: r[1] for r in pointers.groupBy(self.part).agg(F.max("version")).collect()}
+
+
+BUCKET = "bucket"
+BUCKETS = 32
+
+
+def merge_into_buckets(batch: DataFrame, root: str, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the rows of a batch into the table at ``root``, whose rows are dealt to buckets by a hash of ``keys``.
+
+    ``merge`` reduces the batch and stored rows of the same keys, both in the table's own columns, to the rows to
+    keep. Only buckets that the batch touches are read and written again.
+    """
+    spark, table, version = batch.sparkSession, Parts(root, BUCKET), new_version()
+    batch = batch.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS))).checkpoint()
+    touched = [r[0] for r in batch.select(BUCKET).distinct().collect()]
+    if touched:
+        both = batch.unionByName(table.read(spark, "rows", batch.schema, touched))
+        merged = merge(both.drop(BUCKET)).withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)))
+        table.write(merged, "rows", version)
+        table.publish(spark.createDataFrame([(b,) for b in touched], f"{BUCKET} bigint"), version)
+
+
+def read_buckets(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The table that ``merge_into_buckets`` keeps; ``schema`` is that of its rows."""
+    full = spark.createDataFrame([], schema).withColumn(BUCKET, F.lit(0).cast("bigint")).schema
+    return Parts(root, BUCKET).read(spark, "rows", full).drop(BUCKET)
