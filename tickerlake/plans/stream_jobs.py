@@ -11,19 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerlake.sources.tables import TOPIC_LOG, table_path
 from tickerlake.sources.topic import topic_file_stream
-from tickerlake.sources.versions import read_current
 from tickerlake.sources.workspace import job_folder
 from tickerlake.streaming import boards as B
 from tickerlake.streaming import landing as L
 
 FILES_PER_BATCH = 16
 
-BOARD_SCHEMAS = {
-    "latest_quotes": "symbol string, c double, h double, l double, o double, pc double, "
-    "quote_time timestamp, offset bigint, partition int",
-    "message_counts": "dataset string, minute timestamp, messages bigint, bytes bigint, max_bytes bigint",
-}
-
 
 def landing_zone(spark: SparkSession, base: str) -> L.LandingZone:
     """The landing zone for the topic stored under ``base``."""
@@ -55,19 +48,18 @@ def landed_topic_rejects(spark: SparkSession, base: str) -> DataFrame:
     return L.read_rejects(spark, zone)
 
 
-def _board(spark: SparkSession, base: str, name: str, build) -> DataFrame:
+def _board(spark: SparkSession, base: str, name: str) -> DataFrame:
     zone = landing_zone(spark, base)
     L.backfill(_topic(spark, base), zone)
-    B.run_board(build(B.raw_stream(spark, zone)), zone, name).awaitTermination()
-    board = read_current(spark, zone.table(name))
-    return spark.createDataFrame([], BOARD_SCHEMAS[name]) if board is None else board
+    B.run_board(B.raw_stream(spark, zone), zone, name).awaitTermination()
+    return B.read_board(spark, zone, name)
 
 
 def stream_latest_quotes(spark: SparkSession, base: str) -> DataFrame:
     """The live board of newest quotes per symbol after consuming the topic."""
-    return _board(spark, base, "latest_quotes", B.latest_quote_board)
+    return _board(spark, base, "latest_quotes")
 
 
 def stream_message_counts(spark: SparkSession, base: str) -> DataFrame:
     """Landed messages and bytes per dataset and broker minute after consuming the topic."""
-    return _board(spark, base, "message_counts", B.message_counts)
+    return _board(spark, base, "message_counts")

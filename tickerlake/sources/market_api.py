@@ -3,7 +3,8 @@
 ``fetch`` sends every planned request from inside ``mapInPandas``, so calls
 run in parallel across tasks; each task paces itself to its share of the
 rate limit. Failures (HTTP errors, timeouts, transport errors) become rows
-with a status instead of aborting the run. The token is read on the executor
+with a status instead of aborting the run. ``fetch_with_retries`` sends
+requests without a usable answer again. The token is read on the executor
 from an environment variable and never enters a column.
 """
 
@@ -12,11 +13,15 @@ from __future__ import annotations
 import json
 import os
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickerlake.functions import json as J
 
 RESPONSE_SCHEMA = (
     "dataset string, symbol string, endpoint string, params string, "
@@ -67,8 +72,9 @@ def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def fetch(requests: DataFrame, transport, calls_per_second: float | None = None, partitions: int | None = None) -> DataFrame:
-    """Call the API for every request row; one response row per request.
+def fetch(requests: DataFrame, transport, calls_per_second: float | None = None, partitions: int | None = None,
+          carry: Sequence[str] = ()) -> DataFrame:
+    """Call the API for every request row; one response row per request, with the ``carry`` columns of the request.
 
     ``requests`` holds ``dataset, symbol, endpoint, params`` (a string map)
     and, for replays, extra columns the transport reads. The rate limit is
@@ -99,7 +105,46 @@ def fetch(requests: DataFrame, transport, calls_per_second: float | None = None,
                         "params": json.dumps(params, sort_keys=True), "requested_at": started,
                         "received_at": _now(), "status": status, "body": body,
                     }
+                    | {c: row[c] for c in carry}
                 )
-            yield pd.DataFrame(out, columns=["dataset", "symbol", "endpoint", "params", "requested_at", "received_at", "status", "body"])
+            yield pd.DataFrame(out, columns=names)
+
+    schema = StructType([*StructType.fromDDL(RESPONSE_SCHEMA), *requests.select(*carry).schema])
+    names = schema.names
+    return reqs.mapInPandas(run, schema)
+
+
+def fetch_with_retries(
+    requests: DataFrame, transport, folder: str, max_tries: int = 5, first_pause: float = 5.0, pause: Callable[[float], None] = time.sleep, **limits,
+) -> DataFrame:
+    """Call the API for every request, and again for those without a usable answer, up to ``max_tries`` times.
 
-    return reqs.mapInPandas(run, RESPONSE_SCHEMA)
+    A usable answer has status 200 and a JSON body. Before the second try there is a pause of ``first_pause``
+    seconds, before each further one a pause twice as long. ``requests`` has a unique ``request_id``; ``limits`` are
+    those of ``fetch`` and hold for retries too.
+
+    Returns one row per call with ``request_id``, ``attempt`` (from 1) and ``usable``. Calls are stored in ``folder``, an
+    unused path, as they are made, so a lost executor repeats the calls of its own tasks at most.
+    """
+    spark, open_ = requests.sparkSession, requests
+    for attempt in range(1, max_tries + 1):
+        calls = fetch(open_.withColumn("attempt", F.lit(attempt)), transport, carry=("request_id", "attempt"), **limits)
+        usable = (F.col("status") == 200) & J.json_kind("body").isNotNull()
+        calls = calls.withColumn("usable", F.coalesce(usable, F.lit(False)))
+        calls.write.mode("append").parquet(folder)
+        made = spark.read.schema(calls.schema).parquet(folder)
+        open_ = requests.join(made.where("usable"), "request_id", "left_anti")
+        if attempt == max_tries or open_.isEmpty():
+            return made
+        pause(first_pause * 2 ** (attempt - 1))
+
+
+def request_outcomes(calls: DataFrame, first_pause: int = 5) -> DataFrame:
+    """Per request of ``fetch_with_retries``: tries, status of the last one, whether it was answered, and seconds waited.
+
+    Requests that were given up have ``answered`` false.
+    """
+    last = F.max_by(F.struct("status", "usable"), "attempt")
+    return calls.groupBy("request_id").agg(F.max("attempt").alias("tries"), last.alias("last")).select(
+        "request_id", "tries", F.col("last.usable").alias("answered"), "last.status",
+        (first_pause * (F.pow(F.lit(2), F.col("tries") - 1) - 1)).cast("bigint").alias("waited_s"))

@@ -2,9 +2,9 @@
 
 The landing stream has already dropped redelivered copies, so these streams
 read the raw zone as a file stream and keep only small keyed state: the
-newest quote per symbol, and counters per dataset and broker minute. Both run
-in complete mode into a ``foreachBatch`` sink that replaces the published
-board with the state after each micro-batch, and both are checkpointed.
+newest quote per symbol, and counters per dataset and broker minute. After each
+micro-batch, only the rows that it changed are added to the board's files;
+a reader takes the last row of each key.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from tickerlake.functions import json as J
 from tickerlake.functions.dates import minute_utc
 from tickerlake.operators.messages import unpack_entries
 from tickerlake.operators.tables import QUOTE_FIELDS, metrics_text
-from tickerlake.sources.versions import replace_stored
 from tickerlake.streaming.landing import RAW_SCHEMA, LandingZone
 
 
@@ -65,13 +64,32 @@ def message_counts(landed: DataFrame) -> DataFrame:
     )
 
 
-def run_board(view: DataFrame, zone: LandingZone, name: str, available_now: bool = True):
-    """Run a complete-mode aggregate stream that republishes ``name`` after each batch."""
-    writer = (
-        view.writeStream.outputMode("complete")
-        .foreachBatch(lambda board, _: replace_stored(board, zone.table(name)))
-        .option("checkpointLocation", zone.checkpoint(f"{name}-board"))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+BOARDS = {
+    "latest_quotes": (latest_quote_board, ("symbol",), "symbol string, c double, h double, l double, o double, pc double, "
+                      "quote_time timestamp, offset bigint, partition int"),
+    "message_counts": (message_counts, ("dataset", "minute"), "dataset string, minute timestamp, messages bigint, bytes bigint, max_bytes bigint"),
+}
+"""View, key and columns of each board."""
+
+
+def run_board(landed: DataFrame, zone: LandingZone, name: str, available_now: bool = True):
+    """Keep a board up to date with the landed records.
+
+    Rows carry the number of the micro-batch that wrote them. A batch that runs again after a failure adds the same
+    rows under the same number, so nothing is lost or counted twice.
+    """
+    def store(changed: DataFrame, batch: int) -> None:
+        changed.withColumn("batch", F.lit(batch).cast("bigint")).write.mode("append").parquet(zone.table(name))
+
+    writer = BOARDS[name][0](landed).writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", zone.checkpoint(f"{name}-changes"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def read_board(spark: SparkSession, zone: LandingZone, name: str) -> DataFrame:
+    """The current rows of a board: of each key, those of the last batch that changed it."""
+    _, keys, schema = BOARDS[name]
+    rows = spark.createDataFrame([], schema + ", batch bigint")
+    rows.write.mode("append").parquet(zone.table(name))
+    row = F.struct(*[c for c in rows.columns if c not in (*keys, "batch")])
+    stored = spark.read.schema(rows.schema).parquet(zone.table(name))
+    return stored.groupBy(*keys).agg(F.max_by(row, "batch").alias("row")).select(*keys, "row.*")
