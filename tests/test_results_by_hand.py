@@ -8,7 +8,7 @@ from made_up_feed import answer, feed
 
 from tickerlake.operators.analytics import star_quarter_report
 from tickerlake.operators.tables import dim_date
-from tickerlake.plans import answer_jobs, feed_tables, stream_jobs
+from tickerlake.plans import answer_jobs, feed_tables, refresh, stream_jobs
 from tickerlake.sources.tables import METRIC_CATALOG, TOPIC_LOG, WATCHLIST, table_path
 
 IN_2024 = 1704153600
@@ -114,3 +114,23 @@ def test_a_run_is_complete_for_symbols_with_every_answer(spark, scratch):
     answers = [answer(i, d, s, "{" if (d, s) == ("news", "B") else {}) for i, (s, d) in enumerate((s, d) for s in "AB" for d in per_symbol)]
     feed(spark, scratch, [*answers, answers[-1], answer(20, "price", "A", {}, run=2)])
     assert rows(answer_jobs.run_completeness(spark, scratch)) == [(1, 2, 1, 1, False), (2, 1, 0, 0, False)]
+
+
+def test_a_failed_publication_leaves_the_old_tables(spark, topic, monkeypatch):
+    columns = refresh.star_schema_publish(spark, topic).collect()
+    assert [(r.position, r.column_name, r.data_type) for r in columns if r.table_name == "fact_quarterly_financial"] == [
+        (1, "symbol", "string"), (2, "period", "date"), (3, "eps_v", "double")]
+    assert len({r.table_name for r in columns}) == 7
+    before = rows(spark.table("fact_quarterly_financial")), rows(spark.table("fact_price"))
+    assert len(before[0]) == 2 and len(before[1]) == 2
+    monkeypatch.setattr(refresh.FT.TB, "price_quotes", lambda records: records.selectExpr("raise_error('made to fail') as symbol"))
+    with pytest.raises(Exception, match="made to fail"):
+        refresh.star_schema_publish(spark, topic)
+    with pytest.raises(Exception, match="made to fail"):
+        refresh.refresh_market_tables(spark, topic)
+    assert (rows(spark.table("fact_quarterly_financial")), rows(spark.table("fact_price"))) == before
+    monkeypatch.undo()
+    counts = {r.table_name: r.row_count for r in refresh.refresh_market_tables(spark, topic).collect()}
+    assert counts == {"quarterly_financials": 2, "yearly_financials": 0, "basic_metrics": 2, "company_profiles": 1, "news_articles": 3,
+                      "price_quotes": 2, "stock_listing": 0, "dim_date": 2192}
+    assert refresh.star_schema_publish(spark, topic).count() == len(columns)

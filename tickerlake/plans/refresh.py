@@ -1,6 +1,6 @@
 """Full refresh of the published tables, star-schema publishing and exports.
 
-A refresh parses the current records once (persisted) and derives all eight
+A refresh parses the current records once (checkpointed) and derives all eight
 tables from them. Each run writes into its own version folder; only after
 every table, export, reject list and audit is written does it append a
 pointer naming that version, so readers see either the old or the new set,
@@ -77,49 +77,58 @@ def refresh_market_tables(spark: SparkSession, base: str) -> DataFrame:
     root = job_folder(spark, "published", base)
     version = new_version()
     out = version_path(root, version)
-    current = FT.current(spark, base).persist()
-    try:
-        tables = FT.market_tables(spark, base, current)
-        counts = []
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{out}/tables/{name}")
-            written = spark.read.parquet(f"{out}/tables/{name}")
-            if name == "news_articles":
-                write_json_lines(written, f"{out}/exports/{name}")
-            else:
-                write_csv(written, f"{out}/exports/{name}")
-            counts.append((name, written.count()))
-        rejects_in = M.restrict_to_watchlist(
-            current.filter(F.col("dataset").isin(*PER_SYMBOL_DATASETS)), T.watchlist(spark, base)
-        ).unionByName(current.filter(F.col("dataset") == "stock_info"))
-        TB.record_rejects(rejects_in).write.mode("overwrite").parquet(f"{out}/record_rejects")
-        written_tables = {n: spark.read.parquet(f"{out}/tables/{n}") for n in tables}
-        A.fk_audit(FT.fk_checks(written_tables)).write.mode("overwrite").parquet(f"{out}/fk_audit")
-        make_current(spark, root, version)
-    finally:
-        current.unpersist()
+    current = FT.current(spark, base).checkpoint()
+    tables = FT.market_tables(spark, base, current)
+    counts = []
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out}/tables/{name}")
+        written = spark.read.parquet(f"{out}/tables/{name}")
+        if name == "news_articles":
+            write_json_lines(written, f"{out}/exports/{name}")
+        else:
+            write_csv(written, f"{out}/exports/{name}")
+        counts.append((name, written.count()))
+    rejects_in = M.restrict_to_watchlist(
+        current.filter(F.col("dataset").isin(*PER_SYMBOL_DATASETS)), T.watchlist(spark, base)
+    ).unionByName(current.filter(F.col("dataset") == "stock_info"))
+    TB.record_rejects(rejects_in).write.mode("overwrite").parquet(f"{out}/record_rejects")
+    written_tables = {n: spark.read.parquet(f"{out}/tables/{n}") for n in tables}
+    A.fk_audit(FT.fk_checks(written_tables)).write.mode("overwrite").parquet(f"{out}/fk_audit")
+    make_current(spark, root, version)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def _point_table(spark: SparkSession, name: str, path: str) -> None:
+    """Let catalog table ``name`` show the files in ``path``. Files that it showed before stay where they are."""
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is a table that this job did not publish")
+        if spark.table(name).schema == spark.read.parquet(path).schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+
+
 def star_schema_publish(spark: SparkSession, base: str, database: str = "default") -> DataFrame:
-    """Write the seven star-schema tables as catalog tables and report their columns as read back.
+    """Publish the seven star-schema tables as catalog tables and report their columns as read back.
 
-    Keys are recorded as table properties (not enforced); ``phone`` stays text.
+    All tables are written to a new version first. Only then is each catalog table pointed to its new files, so a
+    failure part-way leaves the old set. Keys are recorded as table properties (not enforced); ``phone`` stays text.
     """
-    root = job_folder(spark, "star", base)
-    current = FT.current(spark, base).persist()
+    out = version_path(job_folder(spark, "star", base), new_version())
+    tables = FT.market_tables(spark, base, FT.current(spark, base).checkpoint())
+    for star_name, (source, _) in STAR_TABLES.items():
+        tables[source].write.parquet(f"{out}/{star_name}")
     rows = []
-    try:
-        tables = FT.market_tables(spark, base, current)
-        for star_name, (source, key) in STAR_TABLES.items():
-            qualified = f"`{database}`.`{star_name}`"
-            tables[source].write.mode("overwrite").option("path", f"{root}/{star_name}").saveAsTable(qualified)
-            if key:
-                spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('primary_key' = '{','.join(key)}')")
-            for i, field in enumerate(spark.table(qualified).schema.fields, start=1):
-                rows.append((star_name, i, field.name, field.dataType.simpleString()))
-    finally:
-        current.unpersist()
+    for star_name, (_, key) in STAR_TABLES.items():
+        qualified = f"`{database}`.`{star_name}`"
+        _point_table(spark, qualified, f"{out}/{star_name}")
+        if key:
+            spark.sql(f"ALTER TABLE {qualified} SET TBLPROPERTIES ('primary_key' = '{','.join(key)}')")
+        for i, field in enumerate(spark.table(qualified).schema.fields, start=1):
+            rows.append((star_name, i, field.name, field.dataType.simpleString()))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
