@@ -52,3 +52,13 @@ def test_without_labels_and_without_documents(tables, label):
     model = learn(documents, labels.limit(0), F.lit(True))
     assert {r[0] for r in score(documents, model).select(column).collect()} == {0.5}
     assert score(documents.limit(0), model).collect() == []
+
+
+@pytest.mark.parametrize("label", OPERATORS)
+@pytest.mark.parametrize("count", [2, 4])
+def test_with_very_few_labels(tables, label, count):
+    learn, score, column = OPERATORS[label]
+    documents, labels = tables
+    few = labels.where(f"doc_id in ({', '.join(map(str, range(count)))})")
+    scored = score(documents.limit(20), learn(documents, few, F.lit(True))).select(column).collect()
+    assert len(scored) == 20 and all(0 <= r[0] <= 1 for r in scored)

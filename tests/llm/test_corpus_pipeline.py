@@ -20,6 +20,8 @@ def test_each_stage_takes_effect(spark, scratch):
     texts[4] = texts[4].upper()
     rows = [(i, t, ("web", "books", None)[(i or 0) % 3], "en", len(t)) for i, t in texts.items()]
     docs = spark.createDataFrame([*rows, rows[7]], "doc_id long, text string, source string, lang string, n_chars long")
+    # Columns that carry the names of the stages' own must come through unchanged.
+    docs = docs.selectExpr("*", "doc_id + 1 as copy", "doc_id + 2 as taken_copies", "doc_id + 3 as quality_score", "doc_id + 4 as others")
     docs.write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([(i, int(i < 60)) for i in range(90)], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
 
@@ -28,6 +30,7 @@ def test_each_stage_takes_effect(spark, scratch):
         result = corpus_pipeline.spool(stage(spark, docs, scratch), "stage")
         if name != corpus_pipeline.STAGES[-1][0]:
             assert result.columns == docs.columns
+            assert result.where("doc_id is not null and (copy, taken_copies, quality_score, others) <> (doc_id + 1, doc_id + 2, doc_id + 3, doc_id + 4)").count() == 0
         docs, kept[name] = result, result.collect()
     ids = lambda name: {r.doc_id for r in kept[name]}
     good = ids("quality classifier")

@@ -123,6 +123,7 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, labe
     """Fit on ``MOST_LABELLED`` labelled documents at most, of those whose doc_id meets ``usable``.
 
     Half of them teach the lexicon, and the trees learn from all but the fifth kept for calibration. Labels of one kind give a model that scores all texts alike.
+    With so few documents that a part has none, the trees learn from all and their scores are not calibrated.
     """
     labelled = spool(sample_labelled(documents, labels, label, usable, MOST_LABELLED).withColumnRenamed(label, "toxic"), "labelled")
     count, toxic = labelled.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
@@ -133,8 +134,11 @@ def learn_toxicity(documents: DataFrame, labels: DataFrame, usable: Column, labe
     rows = _with_features(labelled, lexicon).select(
         "doc_id", F.col("toxic").cast("double").alias("label"), array_to_vector("features").alias("features"))
     rows = spool(rows.withColumn("part", part), "features")
-    trees = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7).fit(rows.where("part < 8"))
-    scored = trees.transform(rows.where("part >= 8 or part < 0")).select("label", vector_to_array("probability")[1].alias("raw"))
+    learner = GBTClassifier(maxIter=15, maxDepth=3, stepSize=0.3, seed=7)
+    if not 0 < rows.where("part < 8").count() < count:
+        return ToxicityModel(lexicon, PipelineModel([learner.fit(rows)]), toxic / count)
+    trees = learner.fit(rows.where("part < 8"))
+    scored = trees.transform(rows.where("part >= 8")).select("label", vector_to_array("probability")[1].alias("raw"))
     calibration = IsotonicRegression(featuresCol="raw", predictionCol="score").fit(scored)
     return ToxicityModel(lexicon, PipelineModel([trees, calibration]), toxic / count)
 
@@ -144,7 +148,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     own = documents.select("doc_id", "text")
     if model.trees is None:
         return own.select("doc_id", F.lit(float(model.prior)).alias("toxicity"))
-    trees, calibration = model.trees.stages
+    trees, *calibration = model.trees.stages
     rows = _with_features(own, model.lexicon).select("doc_id", array_to_vector("features").alias("features"))
     scored = trees.transform(rows).select("doc_id", vector_to_array("probability")[1].alias("raw"))
-    return calibration.transform(scored).select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("toxicity"))
+    scored = calibration[0].transform(scored) if calibration else scored.withColumnRenamed("raw", "score")
+    return scored.select("doc_id", F.greatest(F.lit(0.0), F.least(F.lit(1.0), "score")).alias("toxicity"))
