@@ -25,7 +25,9 @@ from tickerlake.sources.tables import read_table
 def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = read_table(spark, base, "labels", "doc_id", "quality")
-    return score_quality(docs, learn_quality(docs, labels, F.lit(True))).where("quality_score >= 0.5").drop("quality_score")
+    model = learn_quality(docs, labels, F.lit(True))
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("others")
+    return score_quality(docs.select("text", others), model).where("quality_score >= 0.5").select("others.*", "text").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -48,8 +50,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
     Rows that share a doc_id, or have none, are taken as often as the one of them that the mix takes most.
     """
     taken = mix_sources(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    repeated = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
-    return repeated.withColumn("copy", F.explode(F.expr("sequence(1, taken_copies)"))).select(docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row")).join(taken, F.col("doc_id").eqNullSafe(F.col("taken_id")))
+    return rows.select(F.explode(F.array_repeat("row", F.col("taken_copies").cast("int"))).alias("row")).select("row.*")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
