@@ -17,6 +17,8 @@ CASES = {
     "valuation_history": (answer_jobs.valuation_history, answer_jobs.VALUATION_HISTORY_SQL),
     "retry_plan": (answer_jobs.retry_plan, answer_jobs.RETRY_PLAN_SQL),
     "financial_revisions": (answer_jobs.financial_revisions, answer_jobs.FINANCIAL_REVISIONS_SQL),
+    "industry_index": (answer_jobs.industry_index, answer_jobs.INDUSTRY_INDEX_SQL),
+    "security_master": (answer_jobs.security_master, answer_jobs.SECURITY_MASTER_SQL),
     "dim_date": (feed_tables.dim_date, feed_tables.DIM_DATE_SQL),
 }
 TABLES = ("watchlist", "api_responses", "topic_log", "exchanges", "metric_catalog")

@@ -18,6 +18,7 @@ from tickerlake.operators import history as H
 from tickerlake.operators import news as N
 from tickerlake.operators import quotes as Q
 from tickerlake.operators import responses as R
+from tickerlake.operators import securities as S
 from tickerlake.operators.series import QUARTERLY
 from tickerlake.sources import tables as T
 from tickerlake.sources.topic import file_stream
@@ -180,6 +181,16 @@ def news_price_moves(spark: SparkSession, base: str) -> DataFrame:
     return B.news_price_moves(_news_items(spark, base), Q.distinct_quotes(_api(spark, base)))
 
 
+def security_master(spark: SparkSession, base: str) -> DataFrame:
+    """One record per security from all listings, company profiles and the watchlist."""
+    return S.security_master(_api(spark, base), upsert_company_dim(spark, base), T.watchlist(spark, base), T.exchanges(spark, base))
+
+
+def industry_index(spark: SparkSession, base: str) -> DataFrame:
+    """A price index per industry from all recorded quotes."""
+    return S.industry_index(upsert_company_dim(spark, base), Q.daily_quote_bars(_api(spark, base)))
+
+
 # Reference SQL (DuckDB, over the same tables registered as views) that states
 # what some of these jobs return; tests compare each job with its statement.
 
@@ -295,3 +306,53 @@ l AS (SELECT *, lag(v) OVER (PARTITION BY symbol, freq, metric, period ORDER BY
   FROM r WHERE period IS NOT NULL)
 SELECT symbol, freq, metric, period, response_id, received_at AS revised_at, old_v, v AS new_v FROM l WHERE old_v <> v
 """
+
+COMPANIES_SQL = """
+SELECT DISTINCT ON (symbol) symbol, received_at, response_id, body->>'$.name' AS name, body->>'$.exchange' AS exchange,
+  coalesce(body->>'$.industry', body->>'$.finnhubIndustry') AS industry,
+  CASE WHEN json_type(body, '$.shareOutstanding') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(body->'$.shareOutstanding' AS DOUBLE) END AS shares
+FROM api_responses
+WHERE dataset = 'company_info' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AND len(json_keys(body)) > 0
+ORDER BY symbol, received_at DESC, response_id DESC
+"""
+
+INDUSTRY_INDEX_SQL = """
+WITH RECURSIVE bars AS (""" + DAILY_QUOTE_BARS_SQL + """),
+companies AS (""" + COMPANIES_SQL + """),
+closes AS (SELECT industry, symbol, day, close * shares AS value FROM bars JOIN companies USING (symbol)
+  WHERE industry IS NOT NULL AND shares > 0 AND close > 0),
+days AS (SELECT industry, day, lag(day) OVER (PARTITION BY industry ORDER BY day) AS previous, row_number() OVER (PARTITION BY industry ORDER BY day) AS n
+  FROM (SELECT DISTINCT industry, day FROM closes)),
+worth AS (SELECT d.industry, d.day, d.previous, d.n, c.symbol, arg_max(c.value, c.day) AS value,
+    arg_max(c.value, c.day) FILTER (WHERE c.day <= d.previous) AS old_value
+  FROM days d JOIN closes c ON c.industry = d.industry AND c.day <= d.day GROUP BY ALL),
+totals AS (SELECT industry, day, n, count(*) AS companies, sum(value) AS market_value,
+    sum(value) FILTER (WHERE old_value IS NOT NULL) / sum(old_value) AS growth
+  FROM worth GROUP BY ALL),
+levels AS (
+  SELECT industry, day, n, companies, market_value, CAST(100 AS DOUBLE) AS level FROM totals WHERE n = 1
+  UNION ALL
+  SELECT t.industry, t.day, t.n, t.companies, t.market_value, l.level * t.growth FROM levels l JOIN totals t ON t.industry = l.industry AND t.n = l.n + 1)
+SELECT industry, day, companies, market_value, level FROM levels
+"""
+
+SECURITY_MASTER_SQL = """
+WITH companies AS (""" + COMPANIES_SQL + """),
+answers AS (
+  SELECT DISTINCT response_id, received_at, body FROM api_responses
+  WHERE dataset = 'stock_info' AND status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'),
+elements AS (SELECT response_id, received_at, unnest(CAST(body AS JSON[])) AS e, generate_subscripts(CAST(body AS JSON[]), 1) AS pos FROM answers),
+found AS (
+  SELECT e->>'$.symbol' AS symbol, 'L' AS origin FROM elements UNION ALL SELECT symbol, 'P' FROM companies UNION ALL SELECT symbol, 'W' FROM watchlist),
+tickers AS (
+  SELECT upper(trim(symbol, E' \t\n\v\f\r')) AS ticker, bool_or(origin = 'L') AS listed, bool_or(origin = 'W') AS watched,
+    list_sort(list_distinct(list(symbol))) AS spellings
+  FROM found WHERE trim(symbol, E' \t\n\v\f\r') <> '' GROUP BY 1),
+l AS (SELECT DISTINCT ON (ticker) upper(trim(e->>'$.symbol', E' \t\n\v\f\r')) AS ticker, e FROM elements
+  ORDER BY ticker, received_at DESC, response_id DESC, pos),
+p AS (SELECT DISTINCT ON (ticker) upper(trim(symbol, E' \t\n\v\f\r')) AS ticker, name, industry, exchange FROM companies
+  ORDER BY ticker, received_at DESC, response_id DESC)
+SELECT ticker, listed, watched, e->>'$.figi' AS figi, e->>'$.description' AS description, e->>'$.type' AS type,
+  p.name, industry, exchange, x.code AS exchange_code, spellings
+FROM tickers LEFT JOIN l USING (ticker) LEFT JOIN p USING (ticker) LEFT JOIN exchanges x ON x.name = exchange
+"""

@@ -213,7 +213,7 @@ def record_tables(spark: SparkSession, base: str, current: DataFrame, owner: str
     }
     if not owner:
         return tables
-    return {name: df.select("symbol.*", *[F.col(f"`{c}`") for c in df.columns if c != "symbol"]) for name, df in tables.items()}
+    return {name: df.select(*["symbol.*" if c == "symbol" else F.col(f"`{c}`") for c in df.columns]) for name, df in tables.items()}
 
 
 # Star schema and analytics -------------------------------------------------

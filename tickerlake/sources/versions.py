@@ -85,7 +85,7 @@ class Parts:
 
     def read(self, spark: SparkSession, table: str, schema, parts: Sequence[int] | None = None) -> DataFrame:
         """The current rows of all parts, or of some. Only their files are read."""
-        listed = self._listed(spark)
+        listed = self.versions(spark)
         if parts is not None:
             listed = {p: v for p, v in listed.items() if p in parts}
         if not listed:
@@ -97,7 +97,8 @@ class Parts:
         stored = spark.createDataFrame([], schema).withColumn("version", F.lit("")).schema
         return spark.read.schema(stored).parquet(f"{self.root}/{table}").where(current).select(stored.names[:-1])
 
-    def _listed(self, spark: SparkSession) -> dict[int, str]:
+    def versions(self, spark: SparkSession) -> dict[int, str]:
+        """The current version of each published part."""
         try:
             pointers = spark.read.schema(f"{self.part} bigint, version string").parquet(f"{self.root}/current")
         except AnalysisException as error:
