@@ -18,6 +18,7 @@ from tickerlake.functions import json as J
 from tickerlake.operators import analytics as AN
 from tickerlake.operators import audits as A
 from tickerlake.operators import messages as M
+from tickerlake.operators import peers as P
 from tickerlake.operators import quotes as Q
 from tickerlake.operators import series as S
 from tickerlake.operators import tables as TB
@@ -310,6 +311,13 @@ def quarterly_yoy_growth(spark: SparkSession, base: str) -> DataFrame:
     return AN.quarterly_yoy_growth(quarterly_financials(spark, base))
 
 
+def comparable_companies(spark: SparkSession, base: str) -> DataFrame:
+    """The five companies of its industry most like each company in valuation and profitability."""
+    measured = basic_metrics(spark, base).select("symbol", *P.MEASURES).dropna()
+    companies = company_profiles(spark, base).where("industry is not null").select("symbol", "industry").join(measured, "symbol").checkpoint()
+    return P.nearest_peers(P.standardised(companies))
+
+
 def quote_local_day(spark: SparkSession, base: str) -> DataFrame:
     """Each current quote's day in its exchange's time zone and in UTC."""
     records = current_watched(spark, base, "price")

@@ -1,6 +1,6 @@
 """Streaming jobs over the topic, run as bounded drains for a given topic folder.
 
-All four jobs share one landing zone per topic folder, below the session's
+All jobs share one landing zone per topic folder, below the session's
 shared checkpoint folder: the landing checkpoint, the raw zone and the board
 tables. Re-running a job resumes from its checkpoint and adds nothing new.
 """
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickerlake.sources.tables import TOPIC_LOG, table_path
 from tickerlake.sources.topic import topic_file_stream
 from tickerlake.sources.workspace import job_folder
+from tickerlake.streaming import alerts as A
 from tickerlake.streaming import boards as B
 from tickerlake.streaming import landing as L
 
@@ -63,3 +64,11 @@ def stream_latest_quotes(spark: SparkSession, base: str) -> DataFrame:
 def stream_message_counts(spark: SparkSession, base: str) -> DataFrame:
     """Landed messages and bytes per dataset and broker minute after consuming the topic."""
     return _board(spark, base, "message_counts")
+
+
+def stream_range_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Quotes above the 52-week high or below the 52-week low last reported for their symbol, after consuming the topic."""
+    zone = landing_zone(spark, base)
+    L.backfill(_topic(spark, base), zone)
+    A.run_alerts(B.raw_stream(spark, zone), zone).awaitTermination()
+    return A.read_alerts(spark, zone)
