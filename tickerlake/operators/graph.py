@@ -57,31 +57,36 @@ def _star_edges(items: DataFrame) -> DataFrame:
     )
 
 
+def _both(links: DataFrame, first: tuple[str, str], second: tuple[str, str]) -> DataFrame:
+    """Two links ``src, dst`` for each row, between the named columns; repeats are dropped."""
+    return links.select(F.inline(F.array(*[F.struct(F.col(a).alias("src"), F.col(b).alias("dst")) for a, b in (first, second)]))).distinct()
+
+
+def _links_to_least(links: DataFrame) -> DataFrame:
+    """Give each ``src`` the least of itself and the nodes it is linked to: ``src, dst, least``."""
+    least = links.groupBy("src").agg(F.min(F.least("src", "dst")).alias("least"))
+    return links.join(least, "src")
+
+
 def connected_components(items: DataFrame) -> DataFrame:
     """``symbol, component, size``: component is the smallest ticker reachable from a node.
 
-    Min-label propagation: each round, a node takes the smallest label among
-    itself and its neighbours. Rounds stop when no label changes.
+    Every round first links the larger neighbours of each node to the least node it knows, then the node itself and its
+    smaller neighbours. Both steps keep components whole and shorten paths, so a long chain takes few rounds. Rounds stop when
+    no link changes; every ticker is then linked to its component.
     """
-    edges = _star_edges(items).checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    links = _star_edges(items).where("src > dst").checkpoint()
     while True:
-        offers = edges.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("label").alias("offer"))
-        nxt = labels.join(offers, "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label")
-        ).checkpoint()
-        changed = nxt.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = nxt
-        if changed == 0:
+        known = _links_to_least(_both(links, ("src", "dst"), ("dst", "src"))).where("dst > src")
+        larger = known.select(F.col("dst").alias("src"), F.col("least").alias("dst")).distinct().checkpoint()
+        after = _both(_links_to_least(larger), ("src", "least"), ("dst", "least")).where("src > dst").checkpoint()
+        settled = after.join(links, ["src", "dst"], "left_anti").isEmpty() and links.join(after, ["src", "dst"], "left_anti").isEmpty()
+        links = after
+        if settled:
             break
-    sizes = labels.groupBy("label").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("symbol"), F.col("label").alias("component"), "size"
-    )
+    labels = _both(links, ("src", "dst"), ("dst", "dst"))
+    sizes = labels.groupBy("dst").agg(F.count("*").alias("size"))
+    return labels.join(sizes, "dst").select(F.col("src").alias("symbol"), F.col("dst").alias("component"), "size")
 
 
 def pagerank(
