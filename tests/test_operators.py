@@ -5,6 +5,7 @@ All tickers, prices, dates and texts below are made up for the tests.
 
 import datetime as dt
 import json
+import re
 
 import numpy as np
 import pytest
@@ -214,6 +215,17 @@ def test_graph_against_brute_force(spark):
         assert abs(ranks[node][1] - expected[idx[node]]) < 1e-9
 
 
+def test_aligning_holds_a_row_per_day_and_not_per_observation(spark, capsys):
+    metrics = [f"m{i}" for i in range(20)]
+    days = [dt.date(2024, 1, 31), dt.date(2024, 3, 31), dt.date(2024, 6, 30)]
+    long = spark.createDataFrame([("A", m, d, float(d.month)) for m in metrics for d in days], "symbol string, metric string, period date, v double")
+    aligned = S.align_periods(long, metrics, "quarter")
+    assert sorted(map(tuple, aligned.collect())) == [("A", dt.date(2024, 1, 1), *[3.0] * 20), ("A", dt.date(2024, 4, 1), *[6.0] * 20)]
+    aligned.explain()
+    grouped_by = re.findall(r"Aggregate\(keys=\[(.*?)\]", capsys.readouterr().out)
+    assert grouped_by and not [keys for keys in grouped_by if "metric" in keys]
+
+
 def test_declared_metrics_that_share_a_column_are_refused(spark):
     with pytest.raises(ValueError, match="share a column"):
         TB.basic_metrics(spark.range(0), [Metric("a/b", "double"), Metric("A_b", "double")])
